@@ -135,3 +135,11 @@ __all__ = [
     "span",
     "typed",
 ]
+
+
+def days_filter(days: Sequence[dt.date]) -> Column:
+    """Rows of the listed partitions only, as equalities on the partition columns."""
+    cond = F.lit(False)
+    for d in sorted(set(days)):
+        cond = cond | ((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+    return cond
