@@ -36,7 +36,7 @@ def partition_date(year: Column | str = "year", month: Column | str = "month",
 
 def local_timestamp(ts: Column | str, tz: str = "UTC") -> Column:
     """Wall-clock time in ``tz`` of ``ts`` epoch seconds, as a timestamp without zone."""
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
     utc_wall = epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _col(ts).cast("decimal(18,6)"))
     if is_utc(tz):
         return utc_wall
