@@ -20,7 +20,7 @@ def _settle(df: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                      max_iter: int = 400, round_size: int = 10) -> DataFrame:
+                      max_iter: int = 400, round_size: int = 20) -> DataFrame:
     """``(zone, rank)`` of the directed graph ``(source, target, weight)``.
 
     Ranks sum to 1 and satisfy r(v) = (1 - d)/N + d * (sum over u -> v of r(u) w(u, v)/W(u)
@@ -38,16 +38,20 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out_w = w.groupBy("source").agg(F.sum("weight").alias("__W"))
+    # Every node also sends itself a zero-weight edge, so each step's aggregate covers
+    # all nodes and a step is one broadcast join plus one aggregate.
     probs = _settle(w.join(out_w, "source").where(F.col("__W") > 0)
-                    .select("source", "target", (F.col("weight") / F.col("__W")).alias("__p")))
+                    .select("source", "target", (F.col("weight") / F.col("__W")).alias("__p"))
+                    .unionByName(nodes.select(F.col("zone").alias("source"), F.col("zone").alias("target"),
+                                              F.lit(0.0).alias("__p"))))
     x = nodes.withColumn("__x", F.lit(1.0 / n))
 
     def step(cur: DataFrame) -> DataFrame:
-        contrib = (probs.join(cur.select(F.col("zone").alias("source"), "__x"), "source")
-                   .groupBy(F.col("target").alias("zone"))
-                   .agg(F.sum(F.col("__p") * F.col("__x")).alias("__c")))
-        return nodes.join(contrib, "zone", "left").select(
-            "zone", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("__c", F.lit(0.0))).alias("__x"))
+        # The rank vector has one row per municipality, so it is broadcast.
+        vec = F.broadcast(cur.select(F.col("zone").alias("source"), "__x"))
+        return (probs.join(vec, "source").groupBy(F.col("target").alias("zone"))
+                .agg((F.lit((1 - damping) / n) + F.lit(damping) * F.sum(F.col("__p") * F.col("__x")))
+                     .alias("__x")))
 
     done = 0
     while done < max_iter:
@@ -81,7 +85,9 @@ def connected_components(edges: DataFrame, max_iter: int = 1000, round_size: int
     labels = nodes.withColumn("component", F.col("zone"))
 
     def step(lab: DataFrame) -> DataFrame:
-        return (offers.join(lab.select(F.col("zone").alias("source"), F.col("component").alias("__l")), "source")
+        # One label per municipality: the label table is broadcast.
+        vec = F.broadcast(lab.select(F.col("zone").alias("source"), F.col("component").alias("__l")))
+        return (offers.join(vec, "source")
                 .groupBy(F.col("target").alias("zone")).agg(F.min("__l").alias("component")))
 
     done = 0
