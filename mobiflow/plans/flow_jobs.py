@@ -84,17 +84,23 @@ def per_million_job(spark: SparkSession, root: str, dwell: int = standard.DWELL,
         "date", "band", "source", "target", "n", "devices", "w")
 
 
+def _scan(feed: Feed, start, end):
+    """Every partition, or those from ``start`` to ``end`` (``end`` defaults to ``start``)."""
+    return feed.pings() if start is None else feed.pings_range(start, end)
+
+
 def municipality_band_flows_job(spark: SparkSession, root: str, dwell: int = standard.DWELL,
                                 tz: str = standard.TZ, band_set: str = standard.FLOW_BAND_SET,
-                                out: str | None = None, prefix: str | None = None) -> DataFrame:
+                                out: str | None = None, prefix: str | None = None,
+                                start=None, end=None) -> DataFrame:
     """Moves per million devices between all municipalities, by date and band of departure.
 
     With ``out``, one CSV per processed date and band is written there as well
-    (header-only for a band without moves).
+    (header-only for a band without moves). ``start``/``end`` limit the run to a range.
     """
     feed = Feed(spark, root)
     bands = feed.band_set(band_set)
-    pings = feed.pings()
+    pings = _scan(feed, start, end)
     result = flows.municipality_band_flows(pings, bands, dwell, tz)
     if out is not None:
         from mobiflow.sources.network_csv import write_band_flow_files
@@ -147,12 +153,13 @@ CUSTOM_BAND_FLOWS_SQL = MUNICIPALITY_BAND_FLOWS_SQL.replace(
 
 def zone_band_flows_job(spark: SparkSession, root: str, zone_list: str = standard.ZONE_LIST,
                         dwell: int = standard.DWELL, tz: str = standard.TZ,
-                        out: str | None = None, prefix: str | None = None) -> DataFrame:
+                        out: str | None = None, prefix: str | None = None,
+                        start=None, end=None) -> DataFrame:
     """Moves per million devices between the listed census areas, by date and band."""
     feed = Feed(spark, root)
     bands = feed.band_set(standard.FLOW_BAND_SET)
     codes = feed.zone_codes(zone_list)
-    pings = feed.pings()
+    pings = _scan(feed, start, end)
     result = flows.zone_band_flows(pings, codes, bands, dwell, tz)
     if out is not None:
         from mobiflow.sources.network_csv import write_band_flow_files
@@ -164,11 +171,16 @@ def zone_band_flows_job(spark: SparkSession, root: str, zone_list: str = standar
 def window_flows_job(spark: SparkSession, root: str, window: str = standard.WINDOW,
                      zone_list: str = standard.ZONE_LIST, dwell: int = standard.DWELL,
                      tz: str = standard.TZ, out: str | None = None,
-                     prefix: str | None = None) -> DataFrame:
-    """Moves per million devices between listed areas inside one wall-clock window, per date."""
+                     prefix: str | None = None, day=None) -> DataFrame:
+    """Moves per million devices between listed areas inside one wall-clock window, per date.
+
+    ``day`` limits the run to one partition date.
+    """
+    from mobiflow.operators.filters import parse_window
+    parse_window(window)
     feed = Feed(spark, root)
     codes = feed.zone_codes(zone_list)
-    pings = feed.pings()
+    pings = _scan(feed, day, day)
     result = flows.window_flows(pings, window, codes, dwell, tz)
     if out is not None:
         from mobiflow.operators.filters import filter_time_window
