@@ -48,3 +48,16 @@ def test_split_plan_has_no_python(spark):
     plan = attach_next(df, max_group_rows=8)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
     assert "Python" not in plan
+
+
+def test_packed_endpoints_equal_struct_endpoints(spark):
+    from mobiflow.operators.endpoints import device_endpoints
+    rows = [("d1", 100, "09002"), ("d1", 100, "01001"), ("d1", 50, "15033"), ("d1", 200, "02004"),
+            ("d1", 200, "31999"), ("d2", 7, "00001"), ("d3", -5, "12345"), ("d3", -5, "12344")]
+    df = spark.createDataFrame([("2025-02-05", "b", c, t, z) for c, t, z in rows],
+                               "date string, band string, caid string, utc_timestamp bigint, zone string")
+    a = device_endpoints(df, five_digit_zones=True).collect()
+    b = device_endpoints(df, five_digit_zones=False).collect()
+    assert normalise(a) == normalise(b)
+    got = {r.caid: (r.source, r.target) for r in a}
+    assert got == {"d1": ("15033", "31999"), "d2": ("00001", "00001"), "d3": ("12344", "12345")}
