@@ -103,8 +103,10 @@ def municipality_band_flows_job(spark: SparkSession, root: str, dwell: int = sta
     pings = _scan(feed, start, end)
     result = flows.municipality_band_flows(pings, bands, dwell, tz)
     if out is not None:
-        from mobiflow.sources.network_csv import write_band_flow_files
+        from mobiflow.sources.network_csv import write_band_flow_files, write_run_report
         write_band_flow_files(result, device_count(pings), bands, out, "od_municipio_all", prefix)
+        if start is None:
+            write_run_report(band_flows_summary_job(spark, root, dwell, tz), out)
     return result
 
 

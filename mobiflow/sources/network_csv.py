@@ -136,6 +136,18 @@ def write_endpoint_files(network: DataFrame, dates: Sequence[dt.date], bands: Se
     return write_slices(network, name, ["source", "target", "peso"], out, expected)
 
 
+RUN_REPORT = "_run_report.csv"
+
+
+def write_run_report(report: DataFrame, out: str) -> str:
+    """Writes a job's run report as ``_run_report.csv`` beside its network files.
+
+    The leading underscore keeps the report out of readers of the network files.
+    """
+    write_slices(report, F.lit(RUN_REPORT), report.columns, out, [])
+    return RUN_REPORT
+
+
 def read_network_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, line_no, line)`` of every CSV file of a network folder, read by Spark."""
     raw = spark.read.option("lineSep", "\n").text(f"{folder.rstrip('/')}/*.csv")

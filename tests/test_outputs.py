@@ -88,3 +88,17 @@ def test_network_csv_files_describe_every_slice(spark, scratch):
     for f in files:
         assert f.header == "source,target,w"
         assert f.data_rows == per_slice.get((f.date, f.band), 0)
+
+
+def test_range_job_writes_files_and_report(spark, scratch):
+    from mobiflow.plans.endpoint_jobs import endpoint_network_range_job
+    root = data_dir("sf0.001")
+    endpoint_network_range_job(spark, root, "2025-02-15", "2025-02-17", out=scratch)
+    names = _listing(scratch)
+    assert "_run_report.csv" in names
+    days = {n.rsplit("_", 3)[-3:][0] for n in names if n.startswith("red_municipal_")}
+    assert len([n for n in names if n.startswith("red_municipal_")]) == 12
+    report = _read(scratch, "_run_report.csv")
+    assert report[0] == ["date", "band", "status", "devices", "edges", "nonzero_edges"]
+    assert {r[2] for r in report[1:] if r[0] == "2025-02-16"} == {"missing"}
+    assert days
