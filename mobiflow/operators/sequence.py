@@ -7,10 +7,10 @@ holds a large share of a day (the feed's zeroed id pings from everywhere at once
 would pin one task. To keep every task bounded, groups above ``max_group_rows`` rows
 are found first (a cheap partial count) and split into time segments of their own:
 
-1. ``hot_groups`` collects the keys of groups over the limit (their number is at most
-   total rows / ``max_group_rows``; beyond ``broadcast_limit`` keys they are joined
-   without broadcast) with a segment width chosen so each segment holds roughly
-   ``max_group_rows / 4`` rows or fewer.
+1. ``hot_groups`` collects the keys of groups over the limit, counted on a small sample
+   (their number is at most about twice total rows / ``max_group_rows``; beyond
+   ``broadcast_limit`` keys they are joined without broadcast) with a segment width
+   chosen so each segment holds roughly ``max_group_rows / 4`` rows or fewer.
 2. The window runs over ``(keys, segment)``; ordinary groups have one segment.
 3. Only the last ping of a hot segment lacks its successor; it is the first ping of the
    next non-empty segment, found by a partial ``min`` per segment and a window over the
@@ -45,13 +45,26 @@ class Split:
     broadcast: bool
 
 
+_SAMPLE_AT_LIMIT = 1000
+
+
 def hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int | None,
                broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> Split | None:
-    """Keys of the groups holding more than ``max_group_rows`` rows, with a segment width."""
+    """Keys of the groups that may hold more than ``max_group_rows`` rows, with a segment width.
+
+    Groups are counted on a Bernoulli sample that keeps about 1,000 rows of a group at
+    the limit, so the counting shuffle is a small fraction of the data; a group is taken
+    as hot from half that many sampled rows. Missing a hot group (vanishingly unlikely
+    at these sample sizes) would only cost speed: splitting never changes a result.
+    """
     if max_group_rows is None:
         return None
-    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-              .where(F.col("__n") > max_group_rows))
+    fraction = min(1.0, _SAMPLE_AT_LIMIT / max_group_rows)
+    sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
+    floor = max_group_rows if fraction >= 1.0 else _SAMPLE_AT_LIMIT // 2
+    counts = (sampled.groupBy(*keys).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("__n"),
+                                         F.count(F.lit(1)).alias("__seen"))
+              .where(F.col("__seen") > floor))
     per_segment = max(max_group_rows // 4, 1)
     width = F.greatest(
         F.lit(1),

@@ -20,6 +20,12 @@ from mobiflow.sources import pings as _pings
 from mobiflow.sources.params import read_band_set, require_codes, zone_list_codes, zone_list_table
 
 
+# Parameter tables are tiny and change rarely: what was read from one version of their
+# files is kept for the life of the process.
+_BAND_SETS: dict[tuple, tuple[Band, ...]] = {}
+_USABLE_LISTS: set[tuple] = set()
+
+
 class Feed:
     def __init__(self, spark: SparkSession, root: str, pings: DataFrame | None = None):
         self.spark = spark
@@ -66,15 +72,33 @@ class Feed:
         return s
 
     # parameters --------------------------------------------------------------------
+    def _version(self, name: str) -> tuple:
+        """Identity of a table's current files (path, modification time, size)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(path)
+        return (self.path(name), fs.getFileStatus(path).getModificationTime(), summary.getLength(),
+                summary.getFileCount())
+
     def band_set(self, name: str) -> tuple[Band, ...]:
-        return read_band_set(self.table("band_sets"), name)
+        """The bands of one named set; read once per version of the band-set table."""
+        key = (self._version("band_sets"), name)
+        if key not in _BAND_SETS:
+            _BAND_SETS[key] = read_band_set(self.table("band_sets"), name)
+        return _BAND_SETS[key]
 
     def zone_lists(self) -> DataFrame:
         return zone_list_table(self.table("zone_lists"))
 
     def zone_codes(self, name: str) -> DataFrame:
         """Codes of one named list; ``ValueError`` when the list has none."""
-        return require_codes(zone_list_codes(self.table("zone_lists"), name), f"zone list {name!r}")
+        codes = zone_list_codes(self.table("zone_lists"), name)
+        key = (self._version("zone_lists"), name)
+        if key not in _USABLE_LISTS:
+            require_codes(codes, f"zone list {name!r}")
+            _USABLE_LISTS.add(key)
+        return codes
 
     def run_requests(self) -> DataFrame:
         return self.table("run_requests")

@@ -61,3 +61,18 @@ def test_packed_endpoints_equal_struct_endpoints(spark):
     assert normalise(a) == normalise(b)
     got = {r.caid: (r.source, r.target) for r in a}
     assert got == {"d1": ("15033", "31999"), "d2": ("00001", "00001"), "d3": ("12344", "12345")}
+
+
+def test_sampled_detection_finds_the_hot_device(spark):
+    from mobiflow.operators.sequence import hot_groups
+    hot = spark.range(60000).select(F.lit("zeroed").alias("caid"), (F.col("id") % 86400).alias("utc_timestamp"),
+                                    F.lit("09002").alias("zone"))
+    cold = spark.range(3000).select((F.col("id") % 300).cast("string").alias("caid"),
+                                    F.col("id").alias("utc_timestamp"), F.lit("01001").alias("zone"))
+    df = hot.unionByName(cold).withColumn("date", F.lit("2025-02-05").cast("date"))
+    split = hot_groups(df, ["date", "caid"], 20000)
+    assert split is not None and [r.caid for r in split.groups.collect()] == ["zeroed"]
+    cols = ["date", "caid", "utc_timestamp", "zone", "target", "target_time"]
+    plain = attach_next(df, max_group_rows=None).select(cols)
+    cut = attach_next(df, max_group_rows=20000).select(cols)
+    assert plain.exceptAll(cut).count() == 0 and cut.exceptAll(plain).count() == 0
