@@ -444,3 +444,16 @@ def approx_dwell_quantiles_job(spark: SparkSession, root: str, accuracy: int = 1
     return (gaps.groupBy("date").agg(F.count(F.lit(1)).alias("gaps"), q.alias("__q"))
             .select("date", "gaps", F.col("__q")[0].cast("bigint").alias("p50"),
                     F.col("__q")[1].cast("bigint").alias("p90"), F.col("__q")[2].cast("bigint").alias("p99")))
+
+
+LOCAL_TIME_SQL = """
+WITH t AS (
+  SELECT caid, utc_timestamp, make_date(year, month, day) AS date,
+         timezone('America/Mexico_City', to_timestamp(utc_timestamp)) AS local_ts
+  FROM pings WHERE utc_timestamp IS NOT NULL
+)
+SELECT caid, utc_timestamp, date, local_ts, CAST(local_ts AS DATE) AS local_date,
+       hour(local_ts) * 3600 + minute(local_ts) * 60 + second(local_ts) AS second_of_day,
+       CAST(local_ts AS DATE) = date AS same_day
+FROM t
+"""

@@ -380,3 +380,46 @@ SELECT date,
          AS devices_window
 FROM p GROUP BY date
 """
+
+
+_STEPS = ", ".join(str(s) for s in standard.DWELL_STEPS)
+
+DWELL_SENSITIVITY_SQL = f"""
+WITH {PINGS_CTE},
+{bands_cte(standard.FLOW_BAND_SET)},
+h AS (
+  SELECT date, caid, mun AS source, utc_timestamp,
+         lead(mun) OVER w AS target, lead(utc_timestamp) OVER w AS target_time
+  FROM p
+  WINDOW w AS (PARTITION BY date, caid ORDER BY utc_timestamp ASC NULLS LAST, mun ASC NULLS LAST)
+),
+m AS (SELECT * FROM h WHERE target IS NOT NULL AND source IS NOT NULL AND source <> target),
+steps AS (SELECT unnest([{_STEPS}]) AS dwell),
+n AS (
+  SELECT s.dwell, m.date, bd.band, m.source, m.target, count(*) AS n
+  FROM m JOIN steps s ON m.target_time - m.utc_timestamp > s.dwell
+  JOIN bands bd ON {in_band('m.utc_timestamp', 'm.date')}
+  GROUP BY ALL
+),
+sl AS (SELECT dwell, date, band, count(*) AS edges, sum(n) AS moves FROM n GROUP BY ALL),
+d AS (SELECT date FROM p GROUP BY date HAVING count(DISTINCT caid) > 0),
+frame AS (SELECT s.dwell, d.date, bd.band FROM steps s CROSS JOIN d CROSS JOIN bands bd WHERE bd.lo <= bd.hi)
+SELECT frame.dwell, frame.date, frame.band, coalesce(sl.edges, 0) AS edges, coalesce(sl.moves, 0) AS moves
+FROM frame LEFT JOIN sl USING (dwell, date, band)
+"""
+
+BAND_FLOWS_SUMMARY_SQL = f"""WITH {COUNT_MOVES_SQL_BODY},
+cal AS (
+  SELECT CAST(g AS DATE) AS date, bd.band
+  FROM generate_series((SELECT min(date) FROM p), (SELECT max(date) FROM p), INTERVAL 1 DAY) AS s(g)
+  CROSS JOIN (SELECT band FROM bands WHERE lo <= hi) bd
+),
+sl AS (SELECT date, band, count(*) AS edges, sum(n) AS moves FROM n GROUP BY ALL)
+SELECT cal.date, cal.band,
+       CASE WHEN d.date IS NULL THEN 'missing' WHEN d.devices = 0 THEN 'empty' ELSE 'ok' END AS status,
+       CASE WHEN d.devices > 0 THEN d.devices END AS devices,
+       CASE WHEN d.devices > 0 THEN coalesce(sl.edges, 0) END AS edges,
+       CASE WHEN d.devices > 0 THEN coalesce(sl.moves, 0) END AS moves
+FROM cal LEFT JOIN d USING (date)
+LEFT JOIN sl ON sl.date = cal.date AND sl.band = cal.band
+"""
