@@ -1,5 +1,6 @@
 """Graph models, spectra, estimates and launches, each against a brute-force version."""
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -103,3 +104,44 @@ def test_band_request_equals_single_launch(spark):
         F.col("date") == F.lit("2025-02-12").cast("date"))
     mine = req.where(F.col("request_id") == 4178970998).drop("request_id")
     assert normalise(mine.collect()) == normalise(one.select(mine.columns).collect())
+
+
+def test_communities_partition_the_nodes(spark):
+    from mobiflow.operators.graph import label_propagation
+    # Two dense groups joined by one weak edge.
+    edges = [("a", "b", 9.0), ("b", "c", 9.0), ("c", "a", 9.0), ("x", "y", 9.0), ("y", "z", 9.0),
+             ("z", "x", 9.0), ("c", "x", 1.0)]
+    df = spark.createDataFrame(edges, "source string, target string, weight double")
+    got = {r.zone: (r.community, r.size) for r in label_propagation(df).collect()}
+    assert set(got) == {"a", "b", "c", "x", "y", "z"}
+    assert got["a"][0] == got["b"][0] == got["c"][0] and got["x"][0] == got["y"][0] == got["z"][0]
+    assert got["a"][0] != got["x"][0] and got["a"][1] == 3
+
+
+def test_forecast_is_the_same_weekday_mean(spark):
+    from mobiflow.plans import network_jobs
+    root = data_dir("sf0.001")
+    fc = network_jobs.band_flow_forecast_job(spark, root).collect()
+    flows_rows = flow_jobs.municipality_band_flows_job(spark, root).collect()
+    target = fc[0].forecast_date
+    dates = sorted({r.date for r in flows_rows})
+    processed = sorted(r.date for r in flow_jobs.device_count_day_job(spark, root).collect())
+    assert target == processed[-1] + dt.timedelta(days=1)
+    same = [d for d in processed if d.weekday() == target.weekday()][-4:]
+    want = defaultdict(float)
+    for r in flows_rows:
+        if r.date in same:
+            want[(r.band, r.source, r.target)] += r.w / len(same)
+    got = {(r.band, r.source, r.target): r.w_forecast for r in fc}
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k]) for k in got)
+    assert dates
+
+
+def test_endpoint_requests_repeat_the_range_network(spark):
+    from mobiflow.plans import endpoint_jobs
+    root = data_dir("sf0.001")
+    req = request_jobs.endpoint_network_requests_job(spark, root)
+    one = req.where("request_id = 4197643474").drop("request_id")
+    rng = endpoint_jobs.endpoint_network_range_job(spark, root, "2025-02-13", "2025-02-19")
+    assert normalise(one.collect()) == normalise(rng.select(one.columns).collect())
+    assert req.where("request_id = 4192747940").count() == 0
