@@ -19,16 +19,17 @@ def _settle(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                      max_iter: int = 400, round_size: int = 20) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
+                      max_iter: int = 400, round_size: int = 10) -> DataFrame:
     """``(zone, rank)`` of the directed graph ``(source, target, weight)``.
 
     Ranks sum to 1 and satisfy r(v) = (1 - d)/N + d * (sum over u -> v of r(u) w(u, v)/W(u)
     + D/N), where D is the rank held by nodes without outgoing weight. That fixed point
     is proportional to the solution of x = 1/N + d * P'x, where P holds the transition
     probabilities and has empty rows for such nodes, so the iteration needs no global
-    sum per step: x is iterated until its L1 change falls below ``tol`` and normalised
-    once at the end.
+    sum per step: x is iterated until its L1 change guarantees every rank to within
+    ``rel_tol`` relative error, and normalised once at the end. (The remaining L1 error
+    is at most d/(1 - d) times the last change, and no rank is below (1 - d)/N.)
     """
     ensure_checkpoint_dir(edges.sparkSession)
     w = edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
@@ -44,7 +45,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
                     .select("source", "target", (F.col("weight") / F.col("__W")).alias("__p"))
                     .unionByName(nodes.select(F.col("zone").alias("source"), F.col("zone").alias("target"),
                                               F.lit(0.0).alias("__p"))))
-    x = nodes.withColumn("__x", F.lit(1.0 / n))
+    x = _settle(nodes.withColumn("__x", F.lit(1.0 / n)))
+    tol = rel_tol * (1 - damping) / n * (1 - damping) / damping
 
     def step(cur: DataFrame) -> DataFrame:
         # The rank vector has one row per municipality, so it is broadcast.
@@ -55,8 +57,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
 
     done = 0
     while done < max_iter:
-        before = _settle(x)
-        x = before
+        before = x
         for _ in range(round_size):
             x = step(x)
         x = _settle(x)
@@ -82,7 +83,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000, round_size: int
     nodes = und.select(F.col("source").alias("zone")).distinct()
     # Each node also offers its label to itself, so one join per step suffices.
     offers = _settle(und.union(nodes.select(F.col("zone").alias("source"), F.col("zone").alias("target"))))
-    labels = nodes.withColumn("component", F.col("zone"))
+    labels = _settle(nodes.withColumn("component", F.col("zone")))
 
     def step(lab: DataFrame) -> DataFrame:
         # One label per municipality: the label table is broadcast.
@@ -92,8 +93,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000, round_size: int
 
     done = 0
     while done < max_iter:
-        before = _settle(labels)
-        labels = before
+        before = labels
         for _ in range(round_size):
             labels = step(labels)
         labels = _settle(labels)
@@ -123,9 +123,9 @@ def label_propagation(edges: DataFrame, max_iter: int = 30) -> DataFrame:
     keep = und.groupBy(F.col("source").alias("zone")).agg(F.max("weight").alias("__self"))
     nodes = _settle(w.select(F.col("source").alias("zone")).union(w.select(F.col("target").alias("zone")))
                     .distinct().join(keep, "zone", "left").fillna(0.0, ["__self"]))
-    labels = nodes.select("zone", F.col("zone").alias("community"))
+    labels = _settle(nodes.select("zone", F.col("zone").alias("community")))
     for _ in range(max_iter):
-        before = _settle(labels)
+        before = labels
         votes = (und.join(before.select(F.col("zone").alias("source"), F.col("community").alias("__l")), "source")
                  .select(F.col("target").alias("zone"), "__l", "weight")
                  .unionByName(nodes.join(before, "zone")
