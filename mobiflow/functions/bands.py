@@ -90,12 +90,14 @@ def usable_bands(bands: Sequence[Band]) -> tuple[Band, ...]:
 
 
 def overlapping(bands: Sequence[Band]) -> bool:
-    ok = sorted(usable_bands_quiet(bands), key=lambda b: b.start)
-    return any(a.end >= b.start for a, b in zip(ok, ok[1:]))
-
-
-def usable_bands_quiet(bands: Sequence[Band]) -> tuple[Band, ...]:
-    return tuple(b for b in bands if b.usable)
+    """True when two usable bands share a second."""
+    ok = sorted((b for b in bands if b.usable), key=lambda b: (b.start, b.end))
+    reach = -1
+    for b in ok:
+        if b.start <= reach:
+            return True
+        reach = max(reach, b.end)
+    return False
 
 
 def band_label(second: Column, bands: Sequence[Band]) -> Column:

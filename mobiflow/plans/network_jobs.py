@@ -6,12 +6,10 @@ counts) and aggregate further; none goes back to the pings.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mobiflow.functions.bands import usable_bands
 from mobiflow.operators.counts import device_count
 from mobiflow.operators.filters import assign_band
 from mobiflow.operators.graph import connected_components, label_propagation, weighted_pagerank
