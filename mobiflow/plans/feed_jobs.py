@@ -237,10 +237,10 @@ def quarantine_bad_pings_job(spark: SparkSession, root: str, out: str | None = N
     tagged = raw.withColumn("reason", reason)
     folder = out or run_dir(spark, "quarantine")
     (tagged.where(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").partitionBy("date").parquet(f"{folder}/clean"))
+     .write.mode("errorifexists").partitionBy("date").parquet(f"{folder}/clean"))
     (tagged.where(F.col("reason").isNotNull())
      .select("caid", "utc_timestamp", "cvegeo", "date", "reason")
-     .write.mode("overwrite").parquet(f"{folder}/quarantined"))
+     .write.mode("errorifexists").parquet(f"{folder}/quarantined"))
     return spark.read.parquet(f"{folder}/quarantined")
 
 
@@ -249,7 +249,7 @@ def distinct_pings_job(spark: SparkSession, root: str, out: str | None = None) -
     raw = Feed(spark, root).raw_pings()
     stored = [c for c in raw.columns if c != "date"]
     folder = out or run_dir(spark, "distinct-pings")
-    raw.select(*stored).distinct().write.mode("overwrite").partitionBy("year", "month", "day").parquet(folder)
+    raw.select(*stored).distinct().write.mode("errorifexists").partitionBy("year", "month", "day").parquet(folder)
     back = spark.read.parquet(folder)
     return back.select(*stored)
 
