@@ -94,31 +94,42 @@ def _order(ts: str, zone: str) -> list[Column]:
 
 def attach_next(df: DataFrame, keys: Sequence[str] = ("date", "caid"), ts: str = "utc_timestamp",
                 zone: str = "zone", out_zone: str = "target", out_ts: str = "target_time",
-                max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
+                first_flag: str | None = None) -> DataFrame:
     """Adds the zone and time of the next row of the same group in ``(ts, zone)`` order.
 
     Both are NULL on a group's last row. Rows equal in ``(ts, zone)`` get identical
-    results whatever their stored order.
+    results whatever their stored order. ``first_flag`` names an optional boolean
+    column that is true on exactly one row of each group (its first), computed in the
+    same window pass.
     """
     nxt = F.struct(F.col(ts).alias("t"), F.col(zone).alias("z"))
     split = hot_groups(df, keys, max_group_rows)
     if split is None:
         w = Window.partitionBy(*keys).orderBy(*_order(ts, zone))
         out = df.withColumn("__nx", F.lead(nxt).over(w))
+        if first_flag:
+            out = out.withColumn(first_flag, F.row_number().over(w) == 1)
     else:
         x = _segmented(df, keys, ts, split)
         w = Window.partitionBy(*keys, "__seg").orderBy(*_order(ts, zone))
         windowed = x.withColumn("__nx", F.lead(nxt).over(w))
+        if first_flag:
+            windowed = windowed.withColumn("__rn1", F.row_number().over(w) == 1)
         first = F.min(F.struct(F.col(ts).isNull().alias("tn"), F.col(ts).alias("t"),
                                F.col(zone).isNull().alias("zn"), F.col(zone).alias("z")))
         firsts = (x.where(F.col("__width").isNotNull())
                   .groupBy(*keys, "__seg").agg(first.alias("__f")))
-        following = F.lead(F.struct(F.col("__f.t").alias("t"), F.col("__f.z").alias("z"))).over(
-            Window.partitionBy(*keys).orderBy("__seg"))
-        stitch = firsts.select(*keys, "__seg", following.alias("__st"))
+        by_segment = Window.partitionBy(*keys).orderBy("__seg")
+        following = F.lead(F.struct(F.col("__f.t").alias("t"), F.col("__f.z").alias("z"))).over(by_segment)
+        stitch = firsts.select(*keys, "__seg", following.alias("__st"),
+                               F.lag("__seg").over(by_segment).isNull().alias("__seg1"))
         out = (null_safe_join(windowed, stitch, [*keys, "__seg"], "left")
-               .withColumn("__nx", F.coalesce(F.col("__nx"), F.col("__st")))
-               .drop("__st", "__seg", "__width"))
+               .withColumn("__nx", F.coalesce(F.col("__nx"), F.col("__st"))))
+        if first_flag:
+            # Ordinary groups have one segment; a hot group's first row opens its first segment.
+            out = out.withColumn(first_flag, F.col("__rn1") & F.coalesce(F.col("__seg1"), F.lit(True)))
+        out = out.drop("__st", "__seg", "__width", "__seg1", "__rn1")
     return (out.withColumn(out_zone, F.col("__nx.z"))
             .withColumn(out_ts, F.col("__nx.t"))
             .drop("__nx"))

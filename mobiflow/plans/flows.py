@@ -23,10 +23,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobiflow.functions.bands import Band
-from mobiflow.operators.counts import count_moves_by_pair, device_count, per_million
+from mobiflow.functions.bands import Band, band_label, band_labels, overlapping
+from mobiflow.functions.clock import local_date, second_of_day
+from mobiflow.operators.counts import count_moves_by_pair, per_million
 from mobiflow.operators.filters import assign_band, filter_time_window, filter_zones, with_municipality
-from mobiflow.operators.sequence import DEFAULT_MAX_GROUP_ROWS, dwell_time, filter_moves, next_ping
+from mobiflow.operators.sequence import DEFAULT_MAX_GROUP_ROWS, attach_next, dwell_time, filter_moves, next_ping
 
 MOVE_KEYS = ("date", "caid")
 
@@ -64,6 +65,62 @@ def municipality_move_counts(pings: DataFrame, bands: Sequence[Band], dwell: int
     return banded_move_counts(municipality_pings(pings), bands, dwell, tz, ("date",), max_group_rows)
 
 
+def moves_and_devices(zoned: DataFrame, dwell: int, bands: Sequence[Band] | None = None, tz: str = "UTC",
+                      keys: Sequence[str] = ("date",), rollup: int | None = None,
+                      max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+    """``(counts, devices)`` of ``(keys, caid, utc_timestamp, zone)`` rows, from one pass.
+
+    ``counts`` is ``(keys[, band], source, target, n)``: moves per pair, banded by
+    departure when ``bands`` are given; ``devices`` is ``(keys, devices)``: distinct
+    non-NULL devices among the same rows. Both come out of one sequencing window and
+    one aggregate: each row contributes its move (if it starts one) and, if it is its
+    device's first row of the day, a device marker, so the pings are scanned and
+    shuffled once. ``rollup`` keeps only the first characters of each end of a move.
+    """
+    hops = attach_next(zoned.select(*keys, "caid", "utc_timestamp", "zone"), [*keys, "caid"],
+                       "utc_timestamp", "zone", max_group_rows=max_group_rows, first_flag="__first")
+    ts = F.col("utc_timestamp")
+    is_move = (F.col("target").isNotNull() & F.col("zone").isNotNull() & (F.col("zone") != F.col("target"))
+               & ((F.col("target_time") - ts) > F.lit(int(dwell))))
+    src, dst = F.col("zone"), F.col("target")
+    if rollup is not None:
+        src, dst = F.substring(src, 1, rollup), F.substring(dst, 1, rollup)
+    entry_type = "struct<band:string,source:string,target:string>"
+
+    def entry(label):
+        return F.struct(label.alias("band"), src.alias("source"), dst.alias("target"))
+
+    if bands is None:
+        moves = F.array(F.when(is_move, entry(F.lit(""))))
+    elif overlapping(bands):
+        same_day = local_date(ts, tz) == F.col("date")
+        labels = F.when(is_move & same_day, band_labels(second_of_day(ts, tz), bands)).otherwise(
+            F.array().cast("array<string>"))
+        moves = F.transform(labels, lambda b: entry(b))
+    else:
+        same_day = local_date(ts, tz) == F.col("date")
+        label = F.when(same_day, band_label(second_of_day(ts, tz), bands))
+        moves = F.array(F.when(is_move & label.isNotNull(), entry(label)))
+    marker = F.when(F.col("__first") & F.col("caid").isNotNull(),
+                    F.struct(F.lit(None).cast("string").alias("band"), F.lit(None).cast("string").alias("source"),
+                             F.lit(None).cast("string").alias("target")))
+    entries = F.filter(F.concat(moves.cast(f"array<{entry_type}>"), F.array(marker).cast(f"array<{entry_type}>")),
+                       lambda e: e.isNotNull())
+    counted = (hops.select(*keys, F.explode(entries).alias("__e"))
+               .groupBy(*keys, F.col("__e.band").alias("band"), F.col("__e.source").alias("source"),
+                        F.col("__e.target").alias("target"))
+               .agg(F.count(F.lit(1)).alias("n"),
+                    # Marker rows are told apart by an aggregate output, not by a grouping
+                    # column: a filter on a grouping column would be pushed below the
+                    # aggregate, and the two branches would no longer share one aggregate.
+                    F.max(F.col("__e.band").isNull()).alias("__device")))
+    counts = counted.where(~F.col("__device")).drop("__device")
+    if bands is None:
+        counts = counts.drop("band")
+    devices = counted.where(F.col("__device")).select(*keys, F.col("n").alias("devices"))
+    return counts, devices
+
+
 def municipality_band_flows(pings: DataFrame, bands: Sequence[Band], dwell: int, tz: str = "UTC",
                             max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
                             keep_counts: bool = False) -> DataFrame:
@@ -73,8 +130,9 @@ def municipality_band_flows(pings: DataFrame, bands: Sequence[Band], dwell: int,
     trajectory (A, unknown, B gives no move). The denominator is every distinct device
     of the partition, located or not, timed or not.
     """
-    counts = municipality_move_counts(pings, bands, dwell, tz, max_group_rows)
-    return per_million(counts, device_count(pings), keep=keep_counts)
+    counts, devices = moves_and_devices(municipality_pings(pings), dwell, bands, tz,
+                                        max_group_rows=max_group_rows)
+    return per_million(counts, devices, keep=keep_counts)
 
 
 def zone_band_flows(pings: DataFrame, codes: DataFrame, bands: Sequence[Band], dwell: int,
@@ -86,8 +144,8 @@ def zone_band_flows(pings: DataFrame, codes: DataFrame, bands: Sequence[Band], d
     A to B over the whole gap. Devices are those with a listed ping that day.
     """
     kept = area_pings(filter_zones(pings, codes))
-    counts = banded_move_counts(kept, bands, dwell, tz, ("date",), max_group_rows)
-    return per_million(counts, device_count(kept), keep=keep_counts)
+    counts, devices = moves_and_devices(kept, dwell, bands, tz, max_group_rows=max_group_rows)
+    return per_million(counts, devices, keep=keep_counts)
 
 
 def window_flows(pings: DataFrame, window: str, codes: DataFrame, dwell: int, tz: str = "UTC",
@@ -95,8 +153,8 @@ def window_flows(pings: DataFrame, window: str, codes: DataFrame, dwell: int, tz
                  keep_counts: bool = False) -> DataFrame:
     """``(date, source, target, w)`` between listed areas inside one wall-clock window a day."""
     kept = area_pings(filter_time_window(filter_zones(pings, codes), window, tz))
-    counts = count_moves_by_pair(moves_of(kept, dwell, ("date",), max_group_rows), ["date"])
-    return per_million(counts, device_count(kept), keep=keep_counts)
+    counts, devices = moves_and_devices(kept, dwell, None, tz, max_group_rows=max_group_rows)
+    return per_million(counts, devices, keep=keep_counts)
 
 
 def zone_to_municipality_flows(pings: DataFrame, bands: Sequence[Band], dwell: int, tz: str = "UTC",
@@ -107,10 +165,6 @@ def zone_to_municipality_flows(pings: DataFrame, bands: Sequence[Band], dwell: i
     then each end is replaced by its municipality, the first five characters of the
     area code, so moves between areas of one municipality land on the diagonal.
     """
-    kept = area_pings(pings)
-    moves = moves_of(kept, dwell, ("date",), max_group_rows)
-    rolled = (assign_band(moves, bands, tz)
-              .withColumn("source", F.substring("source", 1, 5))
-              .withColumn("target", F.substring("target", 1, 5)))
-    counts = count_moves_by_pair(rolled, ["date", "band"])
-    return per_million(counts, device_count(kept))
+    counts, devices = moves_and_devices(area_pings(pings), dwell, bands, tz, rollup=5,
+                                        max_group_rows=max_group_rows)
+    return per_million(counts, devices)

@@ -76,3 +76,32 @@ def test_sampled_detection_finds_the_hot_device(spark):
     plain = attach_next(df, max_group_rows=None).select(cols)
     cut = attach_next(df, max_group_rows=20000).select(cols)
     assert plain.exceptAll(cut).count() == 0 and cut.exceptAll(plain).count() == 0
+
+
+def test_first_flag_marks_one_row_per_group(spark):
+    df = spark.createDataFrame(_rows(3), "caid string, utc_timestamp bigint, zone string") \
+        .withColumn("date", F.lit("2025-02-05").cast("date"))
+    for limit in (None, 8):
+        flagged = attach_next(df, max_group_rows=limit, first_flag="first")
+        per_group = flagged.groupBy("caid").agg(F.sum(F.col("first").cast("int")).alias("n")).collect()
+        assert all(r.n == 1 for r in per_group)
+        firsts = {r.caid: (r.utc_timestamp, r.zone) for r in flagged.where("first").collect()}
+        ordered = sorted(_rows(3), key=lambda r: (r[1] is None, r[1] or 0, r[2] is None, r[2] or ""))
+        want = {}
+        for c, t, z in ordered:
+            want.setdefault(c, (t, z))
+        assert firsts == want
+
+
+def test_flows_with_split_devices_equal_plain(spark):
+    import os
+
+    from mobiflow.functions.bands import FLOW_BANDS
+    from mobiflow.plans import flows
+    from mobiflow.sources.pings import typed
+    from tests.conftest import data_dir
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "pings.parquet"))
+    pings = typed(raw.withColumn("date", F.make_date("year", "month", "day")))
+    plain = flows.municipality_band_flows(pings, FLOW_BANDS, 300, max_group_rows=None, keep_counts=True)
+    split = flows.municipality_band_flows(pings, FLOW_BANDS, 300, max_group_rows=40, keep_counts=True)
+    assert normalise(plain.collect()) == normalise(split.select(plain.columns).collect())
