@@ -22,6 +22,11 @@ def count_moves_by_pair(moves: DataFrame, keys: Sequence[str] = ("date", "band")
     return moves.groupBy(*keys, "source", "target").agg(F.count(F.lit(1)).alias("n"))
 
 
+def skip_empty_days(totals: DataFrame, devices: str = "devices") -> DataFrame:
+    """The keys with at least one device; a day without devices produces no network."""
+    return totals.where(F.col(devices) > 0)
+
+
 def per_million(counts: DataFrame, totals: DataFrame, on: Sequence[str] = ("date",),
                 devices: str = "devices", keep: bool = False) -> DataFrame:
     """``w = n * 1,000,000 / devices``, unrounded; keys with no devices are dropped.
@@ -29,7 +34,7 @@ def per_million(counts: DataFrame, totals: DataFrame, on: Sequence[str] = ("date
     ``totals`` has one row per key of ``on`` (one per date of the run), so it is
     broadcast: its size is bounded by the number of days, never by the pings.
     """
-    t = F.broadcast(totals.where(F.col(devices) > 0))
+    t = F.broadcast(skip_empty_days(totals, devices))
     out = counts.join(t, list(on)).withColumn(
         "w", F.col("n").cast("double") * F.lit(1e6) / F.col(devices).cast("double"))
     if keep:
