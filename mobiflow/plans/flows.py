@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.functions.bands import Band, band_label, band_labels, overlapping
@@ -65,7 +65,7 @@ def municipality_move_counts(pings: DataFrame, bands: Sequence[Band], dwell: int
     return banded_move_counts(municipality_pings(pings), bands, dwell, tz, ("date",), max_group_rows)
 
 
-def moves_and_devices(zoned: DataFrame, dwell: int, bands: Sequence[Band] | None = None, tz: str = "UTC",
+def moves_and_devices(zoned: DataFrame, dwell: int | Column, bands: Sequence[Band] | None = None, tz: str = "UTC",
                       keys: Sequence[str] = ("date",), rollup: int | None = None,
                       max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
     """``(counts, devices)`` of ``(keys, caid, utc_timestamp, zone)`` rows, from one pass.
@@ -76,12 +76,13 @@ def moves_and_devices(zoned: DataFrame, dwell: int, bands: Sequence[Band] | None
     one aggregate: each row contributes its move (if it starts one) and, if it is its
     device's first row of the day, a device marker, so the pings are scanned and
     shuffled once. ``rollup`` keeps only the first characters of each end of a move.
+    ``dwell`` may be a column, for runs whose rows carry their own threshold.
     """
     hops = attach_next(zoned.select(*keys, "caid", "utc_timestamp", "zone"), [*keys, "caid"],
                        "utc_timestamp", "zone", max_group_rows=max_group_rows, first_flag="__first")
     ts = F.col("utc_timestamp")
     is_move = (F.col("target").isNotNull() & F.col("zone").isNotNull() & (F.col("zone") != F.col("target"))
-               & ((F.col("target_time") - ts) > F.lit(int(dwell))))
+               & ((F.col("target_time") - ts) > (dwell if isinstance(dwell, Column) else F.lit(int(dwell)))))
     src, dst = F.col("zone"), F.col("target")
     if rollup is not None:
         src, dst = F.substring(src, 1, rollup), F.substring(dst, 1, rollup)
