@@ -64,23 +64,31 @@ def partition_filter(start: dt.date, end: dt.date) -> Column:
 
 def scan_pings_range(spark: SparkSession, path: str, start: str | dt.date,
                      end: str | dt.date | None = None,
-                     columns: Sequence[str] = PING_COLUMNS) -> DataFrame:
+                     columns: Sequence[str] = PING_COLUMNS, on_missing: str = "skip") -> DataFrame:
     """Rows of every existing partition from ``start`` to ``end`` inclusive, days kept apart.
 
-    ``end`` defaults to ``start``; a reversed range gives no rows.
+    ``end`` defaults to ``start``; a reversed range gives no rows. A day without a
+    partition adds no rows; with ``on_missing="error"`` it raises ``ValueError`` instead.
     """
+    if on_missing not in ("skip", "error"):
+        raise ValueError(f"on_missing must be 'skip' or 'error', got {on_missing!r}")
     s = parse_date(start, "start")
     e = parse_date(end, "end") if end is not None else s
     raw = spark.read.parquet(path)
     if e < s:
         return typed(raw.withColumn("date", partition_date()).where(F.lit(False)), columns)
-    return typed(raw.where(partition_filter(s, e)).withColumn("date", partition_date()), columns)
+    scan = typed(raw.where(partition_filter(s, e)).withColumn("date", partition_date()), columns)
+    if on_missing == "error":
+        missing = report_missing(spark, scan, s, e)
+        if missing:
+            raise ValueError(f"no partition for {', '.join(d.isoformat() for d in missing)}")
+    return scan
 
 
 def scan_pings_day(spark: SparkSession, path: str, day: str | dt.date,
-                   columns: Sequence[str] = PING_COLUMNS) -> DataFrame:
+                   columns: Sequence[str] = PING_COLUMNS, on_missing: str = "skip") -> DataFrame:
     """Rows of one day partition only, whatever day their observation time falls on."""
-    return scan_pings_range(spark, path, day, day, columns)
+    return scan_pings_range(spark, path, day, day, columns, on_missing)
 
 
 def scan_pings_all(spark: SparkSession, path: str, columns: Sequence[str] = PING_COLUMNS) -> DataFrame:

@@ -74,3 +74,9 @@ def test_valid_request_writes_its_files(spark, scratch):
     expected = sorted(r.file_name for r in request_jobs.request_output_names_job(spark, root)
                       .where("request_id = 4171804262").collect())
     assert names == expected and len(names) == 6
+
+
+def test_missing_day_can_be_an_error(spark, tree):
+    with pytest.raises(ValueError, match="2025-02-16"):
+        scan_pings_range(spark, tree, "2025-02-15", "2025-02-17", on_missing="error")
+    assert scan_pings_range(spark, tree, "2025-02-15", "2025-02-15", on_missing="error").count() > 0
