@@ -78,9 +78,9 @@ def per_million_job(spark: SparkSession, root: str, dwell: int = standard.DWELL,
                     tz: str = standard.TZ) -> DataFrame:
     """Move counts with their date's device total and the weight per million devices."""
     feed = Feed(spark, root)
-    pings = feed.pings()
-    counts = flows.municipality_move_counts(pings, feed.band_set(standard.FLOW_BAND_SET), dwell, tz)
-    return per_million(counts, device_count(pings), keep=True).select(
+    counts, devices = flows.moves_and_devices(flows.municipality_pings(feed.pings()), dwell,
+                                              feed.band_set(standard.FLOW_BAND_SET), tz)
+    return per_million(counts, devices, keep=True).select(
         "date", "band", "source", "target", "n", "devices", "w")
 
 
