@@ -28,8 +28,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     is proportional to the solution of x = 1/N + d * P'x, where P holds the transition
     probabilities and has empty rows for such nodes, so the iteration needs no global
     sum per step: x is iterated until its L1 change guarantees every rank to within
-    ``rel_tol`` relative error, and normalised once at the end. (The remaining L1 error
-    is at most d/(1 - d) times the last change, and no rank is below (1 - d)/N.)
+    ``rel_tol`` relative error, and normalised once at the end. (Starting from 1/N, x
+    rises monotonically to its fixed point, so the remaining L1 error E is at most
+    d/(1 - d) times the last change; every entry of x is at least 1/N and their sum at
+    least 1, so each normalised rank is within N * E relative of the exact one.)
     """
     ensure_checkpoint_dir(edges.sparkSession)
     w = edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
@@ -46,7 +48,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
                     .unionByName(nodes.select(F.col("zone").alias("source"), F.col("zone").alias("target"),
                                               F.lit(0.0).alias("__p"))))
     x = _settle(nodes.withColumn("__x", F.lit(1.0 / n)))
-    tol = rel_tol * (1 - damping) / n * (1 - damping) / damping
+    tol = rel_tol / n * (1 - damping) / damping
 
     def step(cur: DataFrame) -> DataFrame:
         # The rank vector has one row per municipality, so it is broadcast.
