@@ -72,38 +72,49 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     return x.select("zone", (F.col("__x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000, round_size: int = 4) -> DataFrame:
-    """``(zone, component, size)``: undirected components labelled by their smallest node.
-
-    Minimum-label propagation: every node repeatedly takes the smallest label among
-    itself and its neighbours until no label changes.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(zone, component)``: undirected components labelled by their smallest node.
+
+    ``edges`` holds ``(source, target)``; rows with a NULL end are ignored. Alternates two
+    steps on edges that point from the larger to the smaller node: every node hangs its
+    larger neighbours, then its smaller ones, under the smallest node it can see. Paths
+    shrink geometrically, so a long chain needs few rounds, and the loop runs until the
+    edges are stars around the smallest nodes. Neighbourhoods are only ever reduced to
+    their minimum, never gathered, so a node with very many neighbours is safe. Each
+    round is checkpointed, which cuts the lineage.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    pairs = edges.select("source", "target").where(F.col("source").isNotNull() & F.col("target").isNotNull())
-    und = _settle(pairs.union(pairs.select(F.col("target").alias("source"), F.col("source").alias("target")))
-                  .distinct())
-    nodes = und.select(F.col("source").alias("zone")).distinct()
-    # Each node also offers its label to itself, so one join per step suffices.
-    offers = _settle(und.union(nodes.select(F.col("zone").alias("source"), F.col("zone").alias("target"))))
-    labels = _settle(nodes.withColumn("component", F.col("zone")))
-
-    def step(lab: DataFrame) -> DataFrame:
-        # One label per municipality: the label table is broadcast.
-        vec = F.broadcast(lab.select(F.col("zone").alias("source"), F.col("component").alias("__l")))
-        return (offers.join(vec, "source")
-                .groupBy(F.col("target").alias("zone")).agg(F.min("__l").alias("component")))
-
-    done = 0
-    while done < max_iter:
-        before = labels
-        for _ in range(round_size):
-            labels = step(labels)
-        labels = _settle(labels)
-        done += round_size
-        changed = (labels.join(before.withColumnRenamed("component", "__prev"), "zone")
-                   .where(F.col("component") != F.col("__prev")).limit(1).count())
-        if changed == 0:
-            break
+    u, v = F.col("u"), F.col("v")
+    known = edges.select(F.col("source").alias("u"), F.col("target").alias("v")).where(u.isNotNull() & v.isNotNull())
+    lone = known.where(u == v).select("u")
+    cur = _settle(known.where(u != v).select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct())
+
+    def mark(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.hash("u", "v").cast("long")),
+                            F.sum(F.hash("v", "u").cast("long"))).first())
+
+    def larger(e: DataFrame) -> DataFrame:
+        both = e.union(e.select("v", "u"))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        return both.where(v > u).join(low, "u").select(v.alias("u"), F.col("m").alias("v")).distinct()
+
+    def smaller(e: DataFrame) -> DataFrame:
+        low = e.groupBy("u").agg(F.min("v").alias("m"))
+        return (e.join(low, "u").where(v != F.col("m")).select(v.alias("u"), F.col("m").alias("v"))
+                .union(low).distinct())
+
+    state, before = mark(cur), None
+    while state != before:
+        cur = _settle(smaller(larger(cur)))
+        before, state = state, mark(cur)
+    roots = cur.select("v").union(lone).distinct().join(cur.select(u.alias("v")), "v", "left_anti")
+    return (cur.select(u.alias("zone"), v.alias("component"))
+            .union(roots.select(v.alias("zone"), v.alias("component"))))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(zone, component, size)``: :func:`component_labels` with the number of nodes of each component."""
+    labels = component_labels(edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("zone", "component", "size")
 
