@@ -39,7 +39,10 @@ def _hashed(values: np.ndarray) -> np.ndarray:
 
 def _halved(minima: np.ndarray) -> np.ndarray:
     """Minima of blocks twice as long."""
-    return np.minimum.reduceat(minima, np.arange(0, minima.shape[1], 2), axis=1)
+    halves = minima[:, ::2].copy()
+    other = minima[:, 1::2]
+    np.minimum(halves[:, :other.shape[1]], other, out=halves[:, :other.shape[1]])
+    return halves
 
 
 class ItemIndex:
@@ -82,10 +85,15 @@ class ItemIndex:
             if blocks.shape[1] > shift:
                 windows = windows[:, :blocks.shape[1] - shift]
                 windows = np.minimum(windows, blocks[:, shift:])
-        likely = np.nonzero(seen[windows & np.uint32(0xFFFFF)])
-        wanted = distinct(windows[likely].astype(np.uint64) | (likely[0].astype(np.uint64) << np.uint64(32)))
+        row, column = np.nonzero(seen.take(windows & np.uint32(0xFFFFF)))
+        wanted = windows[row, column].astype(np.uint64) | _FUNCTION[row, 0]
+        first = np.searchsorted(keys, wanted)
+        wanted = wanted[keys.take(first, mode="clip") == wanted]
+        if not len(wanted):
+            return set()
+        wanted = distinct(wanted)
         first, last = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
-        return {int(item) for a, b in zip(first, last) if a < b for item in owners[a:b]}
+        return {int(item) for a, b in zip(first, last) for item in owners[a:b]}
 
 
 def _blocks(items: DataFrame) -> list[list[tuple]]:
