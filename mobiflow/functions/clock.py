@@ -55,7 +55,7 @@ def local_date(ts: Column | str, tz: str = "UTC") -> Column:
     """Local calendar date of ``ts`` epoch seconds in ``tz``."""
     if is_utc(tz):
         t = _col(ts)
-        days = ((t - F.pmod(t, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).cast("int")
+        days = ((t - F.pmod(t, F.lit(SECONDS_PER_DAY))) / SECONDS_PER_DAY).try_cast("int")
         return F.date_add(F.lit(EPOCH_DATE), days)
     return F.to_date(local_timestamp(ts, tz))
 

@@ -20,7 +20,7 @@ def _settle(df: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
-                      max_iter: int = 400, round_size: int = 10) -> DataFrame:
+                      round_size: int = 10) -> DataFrame:
     """``(zone, rank)`` of the directed graph ``(source, target, weight)``.
 
     Ranks sum to 1 and satisfy r(v) = (1 - d)/N + d * (sum over u -> v of r(u) w(u, v)/W(u)
@@ -57,17 +57,14 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
                 .agg((F.lit((1 - damping) / n) + F.lit(damping) * F.sum(F.col("__p") * F.col("__x")))
                      .alias("__x")))
 
-    done = 0
-    while done < max_iter:
+    change = None
+    while change is None or change >= tol:
         before = x
         for _ in range(round_size):
             x = step(x)
         x = _settle(x)
-        done += round_size
         change = (x.join(before.withColumnRenamed("__x", "__prev"), "zone")
                   .agg(F.sum(F.abs(F.col("__x") - F.col("__prev")))).first()[0])
-        if change is not None and change < tol:
-            break
     total = x.agg(F.sum("__x")).first()[0]
     return x.select("zone", (F.col("__x") / F.lit(total)).alias("rank"))
 

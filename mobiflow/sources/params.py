@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from mobiflow.functions.bands import Band, parse_band_rows
 from mobiflow.functions.zones import strip_blank
 
-MAX_BANDS = 1440
-
 
 def zone_list_table(zone_lists: DataFrame) -> DataFrame:
     """``(list_name, zone)``: the distinct usable codes of every named list."""
@@ -54,10 +52,7 @@ def require_codes(codes: DataFrame, name: str = "zone list") -> DataFrame:
 def read_band_set(band_sets: DataFrame, name: str) -> tuple[Band, ...]:
     """The bands of one named set, ordered by start (inverted bands included)."""
     rows = (band_sets.where(F.col("set_name") == name)
-            .select("band", "start_time", "end_time").distinct()
-            .limit(MAX_BANDS + 1).collect())
+            .select("band", "start_time", "end_time").distinct().collect())
     if not rows:
         raise ValueError(f"band set {name!r} does not exist")
-    if len(rows) > MAX_BANDS:
-        raise ValueError(f"band set {name!r} has more than {MAX_BANDS} bands")
     return parse_band_rows((r["band"], r["start_time"], r["end_time"]) for r in rows)

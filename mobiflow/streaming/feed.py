@@ -57,7 +57,8 @@ def _publish_batch(batch: DataFrame, batch_id: int, raw: str) -> None:
         return
     staging = f"{raw}/_staging-{batch_id}-{uuid.uuid4().hex}"
     batch.write.partitionBy("date").parquet(staging)
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
+        raise OSError(f"micro-batch {batch_id} could not be moved to {final}")
 
 
 def start_date_recompute(stream: DataFrame, compute: Callable[[DataFrame], DataFrame], raw: str, store: str,

@@ -145,3 +145,8 @@ def test_endpoint_requests_repeat_the_range_network(spark):
     rng = endpoint_jobs.endpoint_network_range_job(spark, root, "2025-02-13", "2025-02-19")
     assert normalise(one.collect()) == normalise(rng.select(one.columns).collect())
     assert req.where("request_id = 4192747940").count() == 0
+
+
+def test_long_chain_is_one_component(spark):
+    chain = spark.range(1500).selectExpr("id as source", "id + 1 as target")
+    assert {(r.component, r.size) for r in connected_components(chain).collect()} == {(0, 1501)}
