@@ -7,14 +7,14 @@ holds a large share of a day (the feed's zeroed id pings from everywhere at once
 would pin one task. To keep every task bounded, groups above ``max_group_rows`` rows
 are found first (a cheap partial count) and split into time segments of their own:
 
-1. ``hot_groups`` collects the keys of groups over the limit, counted on a small sample
-   (their number is at most about twice total rows / ``max_group_rows``; beyond
-   ``broadcast_limit`` keys they are joined without broadcast) with a segment width
-   chosen so each segment holds roughly ``max_group_rows / 4`` rows or fewer.
+1. ``hot_groups`` finds the keys of groups over the limit, counted on a small sample, with
+   a segment width chosen so each segment holds roughly ``max_group_rows / 4`` rows or fewer.
+   Their number is at most about twice total rows / ``max_group_rows``; Spark picks the join
+   with them by their measured size.
 2. The window runs over ``(keys, segment)``; ordinary groups have one segment.
-3. Only the last ping of a hot segment lacks its successor; it is the first ping of the
-   next non-empty segment, found by a partial ``min`` per segment and a window over the
-   few segments of each hot key.
+3. A hot segment also gets a copy of the first ping of the next non-empty segment, which
+   stands last in it, and a mark in front when an earlier segment exists. So the window
+   itself finds every successor, all rows are shuffled once, and the added rows go away.
 
 Row numbers use the same segments: a ping's number is the count of its group's pings in
 earlier segments plus its number within the segment.
@@ -22,9 +22,7 @@ earlier segments plus its number within the segment.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,29 +31,20 @@ from mobiflow.functions.clock import SECONDS_PER_DAY
 from mobiflow.operators.joins import null_safe_join
 
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
-DEFAULT_BROADCAST_LIMIT = 200_000
 _LAST_SEGMENT = 2**62
 
 
-@dataclass(frozen=True)
-class Split:
-    """Hot groups of a sequencing step, or ``None`` when every group fits one task."""
-
-    groups: DataFrame
-    broadcast: bool
-
-
 _SAMPLE_AT_LIMIT = 1000
 
 
-def hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int | None,
-               broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> Split | None:
+def hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int | None) -> DataFrame | None:
     """Keys of the groups that may hold more than ``max_group_rows`` rows, with a segment width.
 
     Groups are counted on a Bernoulli sample that keeps about 1,000 rows of a group at
     the limit, so the counting shuffle is a small fraction of the data; a group is taken
     as hot from half that many sampled rows. Missing a hot group (vanishingly unlikely
     at these sample sizes) would only cost speed: splitting never changes a result.
+    ``None`` means that every group fits one task.
     """
     if max_group_rows is None:
         return None
@@ -71,17 +60,15 @@ def hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int | None,
         F.floor(F.lit(float(SECONDS_PER_DAY)) / F.ceil(F.col("__n") / F.lit(per_segment))),
     ).cast("bigint")
     groups = counts.select(*keys, width.alias("__width"))
-    rows = groups.limit(broadcast_limit + 1).collect()
-    if not rows:
+    groups = groups.persist()
+    if groups.count() == 0:
+        groups.unpersist()
         return None
-    if len(rows) > broadcast_limit:
-        return Split(groups, broadcast=False)
-    spark = df.sparkSession
-    return Split(spark.createDataFrame(rows, groups.schema), broadcast=True)
+    return groups
 
 
-def _segmented(df: DataFrame, keys: Sequence[str], ts: str, split: Split) -> DataFrame:
-    x = null_safe_join(df, split.groups, keys, "left", broadcast_right=split.broadcast)
+def _segmented(df: DataFrame, keys: Sequence[str], ts: str, groups: DataFrame) -> DataFrame:
+    x = null_safe_join(df, groups, keys, "left")
     seg = (F.when(F.col("__width").isNull(), F.lit(0).cast("bigint"))
            .when(F.col(ts).isNull(), F.lit(_LAST_SEGMENT).cast("bigint"))
            .otherwise(F.floor(F.col(ts) / F.col("__width")).cast("bigint")))
@@ -92,6 +79,24 @@ def _order(ts: str, zone: str) -> list[Column]:
     return [F.col(ts).asc_nulls_last(), F.col(zone).asc_nulls_last()]
 
 
+def _segment_edges(x: DataFrame, keys: Sequence[str], ts: str, zone: str) -> DataFrame:
+    """Rows that link the segments of hot groups: the next segment's first ping, and a mark in front.
+
+    ``__place`` is 2 for the copied ping, which follows its segment's own rows, and 0 for the mark,
+    which only segments after a group's first one get.
+    """
+    first = F.min(F.struct(F.col(ts).isNull().alias("tn"), F.col(ts).alias("t"),
+                           F.col(zone).isNull().alias("zn"), F.col(zone).alias("z")))
+    firsts = x.where(F.col("__width").isNotNull()).groupBy(*keys, "__seg").agg(first.alias("__f"))
+    by_segment = Window.partitionBy(*keys).orderBy("__seg")
+    edge = F.struct(F.lit(2).alias("__place"), F.col("__f.t").alias(ts), F.col("__f.z").alias(zone))
+    mark = F.struct(F.lit(0).alias("__place"), F.lit(None).cast("bigint").alias(ts), F.lit(None).cast("string").alias(zone))
+    edges = F.array(F.lead(edge).over(by_segment), F.when(F.lag("__seg").over(by_segment).isNotNull(), mark))
+    return (firsts.select(*keys, "__seg", edges.alias("__edges"))
+            .select(*keys, "__seg", F.explode("__edges").alias("__edge")).where(F.col("__edge").isNotNull())
+            .select(*keys, "__seg", "__edge.*"))
+
+
 def attach_next(df: DataFrame, keys: Sequence[str] = ("date", "caid"), ts: str = "utc_timestamp",
                 zone: str = "zone", out_zone: str = "target", out_ts: str = "target_time",
                 max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
@@ -111,25 +116,13 @@ def attach_next(df: DataFrame, keys: Sequence[str] = ("date", "caid"), ts: str =
         if first_flag:
             out = out.withColumn(first_flag, F.row_number().over(w) == 1)
     else:
-        x = _segmented(df, keys, ts, split)
-        w = Window.partitionBy(*keys, "__seg").orderBy(*_order(ts, zone))
-        windowed = x.withColumn("__nx", F.lead(nxt).over(w))
-        if first_flag:
-            windowed = windowed.withColumn("__rn1", F.row_number().over(w) == 1)
-        first = F.min(F.struct(F.col(ts).isNull().alias("tn"), F.col(ts).alias("t"),
-                               F.col(zone).isNull().alias("zn"), F.col(zone).alias("z")))
-        firsts = (x.where(F.col("__width").isNotNull())
-                  .groupBy(*keys, "__seg").agg(first.alias("__f")))
-        by_segment = Window.partitionBy(*keys).orderBy("__seg")
-        following = F.lead(F.struct(F.col("__f.t").alias("t"), F.col("__f.z").alias("z"))).over(by_segment)
-        stitch = firsts.select(*keys, "__seg", following.alias("__st"),
-                               F.lag("__seg").over(by_segment).isNull().alias("__seg1"))
-        out = (null_safe_join(windowed, stitch, [*keys, "__seg"], "left")
-               .withColumn("__nx", F.coalesce(F.col("__nx"), F.col("__st"))))
+        x = _segmented(df, keys, ts, split).withColumn("__place", F.lit(1))
+        rows = x.unionByName(_segment_edges(x, keys, ts, zone), allowMissingColumns=True)
+        w = Window.partitionBy(*keys, "__seg").orderBy("__place", *_order(ts, zone))
+        out = rows.withColumn("__nx", F.lead(nxt).over(w))
         if first_flag:
-            # Ordinary groups have one segment; a hot group's first row opens its first segment.
-            out = out.withColumn(first_flag, F.col("__rn1") & F.coalesce(F.col("__seg1"), F.lit(True)))
-        out = out.drop("__st", "__seg", "__width", "__seg1", "__rn1")
+            out = out.withColumn(first_flag, F.row_number().over(w) == 1)
+        out = out.where(F.col("__place") == 1).drop("__place", "__seg", "__width")
     return (out.withColumn(out_zone, F.col("__nx.z"))
             .withColumn(out_ts, F.col("__nx.t"))
             .drop("__nx"))
@@ -190,9 +183,3 @@ def filter_moves(hops: DataFrame, dwell: int) -> DataFrame:
     return hops.where(F.col("target").isNotNull() & F.col("source").isNotNull()
                       & (F.col("source") != F.col("target"))
                       & (F.col("dwell_time") > F.lit(int(dwell))))
-
-
-def segment_width_for(rows: int, max_group_rows: int) -> int:
-    """The segment width ``hot_groups`` gives a group of ``rows`` rows (for tests)."""
-    per_segment = max(max_group_rows // 4, 1)
-    return max(1, math.floor(SECONDS_PER_DAY / math.ceil(rows / per_segment)))

@@ -8,14 +8,13 @@ a job can be pointed at another folder, or at a prepared DataFrame, without chan
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobiflow.functions.bands import Band
-from mobiflow.functions.clock import parse_date
+from mobiflow.functions.clock import parse_date, partition_date
 from mobiflow.sources import pings as _pings
 from mobiflow.sources.params import read_band_set, require_codes, zone_list_codes, zone_list_table
 
@@ -34,10 +33,9 @@ class Feed:
 
     def path(self, name: str) -> str:
         candidate = f"{self.root}/{name}.parquet"
-        local = candidate.removeprefix("file:")
-        if "://" in candidate and not candidate.startswith("file:"):
-            return candidate
-        return candidate if os.path.exists(local) else f"{self.root}/{name}"
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(candidate)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return candidate if fs.exists(path) else f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -64,6 +62,22 @@ class Feed:
     def pings_day(self, day: str | dt.date, columns: Sequence[str] = _pings.PING_COLUMNS) -> DataFrame:
         return self.pings_range(day, day, columns)
 
+    def days(self) -> list[dt.date]:
+        """Dates that have a partition, from folder names where the feed is filed by day."""
+        if self._pings is None and (folders := _pings.day_folders(self.spark, self.path("pings"))):
+            return list(folders)
+        return sorted(r["date"] for r in self.raw_pings().select("date").distinct().collect() if r["date"])
+
+    def pings_of(self, days: Sequence[dt.date], columns: Sequence[str] = _pings.PING_COLUMNS) -> DataFrame:
+        """Rows of the listed partitions; in a feed filed by day, no other day's files are opened."""
+        folders = {} if self._pings is not None else _pings.day_folders(self.spark, self.path("pings"))
+        if folders and days:
+            raw = self.spark.read.option("basePath", self.path("pings")).parquet(*[folders[d] for d in days])
+            return _pings.typed(raw.withColumn("date", partition_date()), columns)
+        if not days:
+            return self.pings(columns).where(F.lit(False))
+        return self.pings_range(min(days), max(days), columns).where(F.col("date").isin(list(days)))
+
     def span(self) -> tuple[dt.date, dt.date]:
         """First and last partition date present in the feed."""
         s = _pings.span(self.raw_pings().select("date"))

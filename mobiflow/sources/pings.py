@@ -107,6 +107,22 @@ def present_days(pings: DataFrame) -> DataFrame:
     return pings.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def day_folders(spark: SparkSession, path: str) -> dict[dt.date, str]:
+    """Folder of every day of a feed filed as ``year=/month=/day=``, by date; empty for flat files.
+
+    Only folder names are listed, so a day whose files can't be read is found as well.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/year=*/month=*/day=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = {}
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath()
+        parts = [p.getName().partition("=")[2] for p in (folder.getParent().getParent(), folder.getParent(), folder)]
+        if status.isDirectory() and all(part.isdigit() for part in parts):
+            folders[dt.date(*map(int, parts))] = folder.toString()
+    return dict(sorted(folders.items()))
+
+
 def missing_days(spark: SparkSession, pings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Dates of the range whose partition holds no row."""
     return day_calendar(spark, start, end).join(pings.select("date").distinct(), "date", "left_anti")
@@ -132,6 +148,7 @@ __all__ = [
     "PING_COLUMNS",
     "date_range",
     "day_calendar",
+    "day_folders",
     "missing_days",
     "partition_filter",
     "present_days",

@@ -102,3 +102,23 @@ def test_range_job_writes_files_and_report(spark, scratch):
     assert report[0] == ["date", "band", "status", "devices", "edges", "nonzero_edges"]
     assert {r[2] for r in report[1:] if r[0] == "2025-02-16"} == {"missing"}
     assert days
+
+
+def test_an_unreadable_day_leaves_the_other_days_files(spark, scratch):
+    from mobiflow.plans.endpoint_jobs import endpoint_network_range_job
+    root, out = f"{scratch}/feed", f"{scratch}/out"
+    source = data_dir("sf0.001")
+    days = spark.read.parquet(f"{source}/pings.parquet").where("year = 2025 and month = 2 and day between 10 and 13")
+    days.repartition("day").write.partitionBy("year", "month", "day").parquet(f"{root}/pings")
+    spark.read.parquet(f"{source}/band_sets.parquet").write.parquet(f"{root}/band_sets.parquet")
+    for bad in (10, 12):
+        folder = f"{root}/pings/year=2025/month=2/day={bad}"
+        # A file that is not Parquet, made up for the test.
+        with open(f"{folder}/part-broken.parquet", "wb") as fh:
+            fh.write(b"not a parquet file")
+    network = endpoint_network_range_job(spark, root, out=out)
+    written = [n for n in _listing(out) if n.startswith("red_municipal_")]
+    assert {n[-6:-4] for n in written} == {"11", "13"} and len(written) == 12
+    status = {r[0]: r[2] for r in _read(out, "_run_report.csv")[1:]}
+    assert status == {"2025-02-10": "failed", "2025-02-11": "ok", "2025-02-12": "failed", "2025-02-13": "ok"}
+    assert {r.date.day for r in network.select("date").distinct().collect()} == {11, 13}

@@ -50,16 +50,16 @@ def test_split_plan_has_no_python(spark):
     assert "Python" not in plan
 
 
-def test_packed_endpoints_equal_struct_endpoints(spark):
+def test_endpoints_are_the_smallest_and_largest_time_and_zone(spark):
     from mobiflow.operators.endpoints import device_endpoints
     rows = [("d1", 100, "09002"), ("d1", 100, "01001"), ("d1", 50, "15033"), ("d1", 200, "02004"),
             ("d1", 200, "31999"), ("d2", 7, "00001"), ("d3", -5, "12345"), ("d3", -5, "12344")]
     df = spark.createDataFrame([("2025-02-05", "b", c, t, z) for c, t, z in rows],
                                "date string, band string, caid string, utc_timestamp bigint, zone string")
-    a = device_endpoints(df, five_digit_zones=True).collect()
-    b = device_endpoints(df, five_digit_zones=False).collect()
-    assert normalise(a) == normalise(b)
-    got = {r.caid: (r.source, r.target) for r in a}
+    got = {r.caid: (r.source, r.target) for r in device_endpoints(df).collect()}
+    for device in {c for c, _, _ in rows}:
+        pings = [(t, z) for c, t, z in rows if c == device]
+        assert got[device] == (min(pings)[1], max(pings)[1])
     assert got == {"d1": ("15033", "31999"), "d2": ("00001", "00001"), "d3": ("12344", "12345")}
 
 
@@ -71,13 +71,22 @@ def test_sampled_detection_finds_the_hot_device(spark):
                                     F.col("id").alias("utc_timestamp"), F.lit("01001").alias("zone"))
     df = hot.unionByName(cold).withColumn("date", F.lit("2025-02-05").cast("date"))
     split = hot_groups(df, ["date", "caid"], 20000)
-    assert split is not None and [r.caid for r in split.groups.collect()] == ["zeroed"]
+    assert split is not None and [r.caid for r in split.collect()] == ["zeroed"]
     cols = ["date", "caid", "utc_timestamp", "zone", "target", "target_time"]
     plain = attach_next(df, max_group_rows=None).select(cols)
     cut = attach_next(df, max_group_rows=20000).select(cols)
     assert plain.exceptAll(cut).count() == 0 and cut.exceptAll(plain).count() == 0
 
 
+def test_hot_devices_cost_no_second_shuffle_of_all_rows(spark):
+    df = spark.createDataFrame(_rows(4), "caid string, utc_timestamp bigint, zone string") \
+        .withColumn("date", F.lit("2025-02-05").cast("date"))
+    plan = attach_next(df, max_group_rows=8)._jdf.queryExecution().optimizedPlan().toString()
+    # The only joins are those with the few hot keys, below the window over all rows.
+    top = plan[:plan.index("Window")]
+    assert "Join" not in top
+
+
 def test_first_flag_marks_one_row_per_group(spark):
     df = spark.createDataFrame(_rows(3), "caid string, utc_timestamp bigint, zone string") \
         .withColumn("date", F.lit("2025-02-05").cast("date"))
