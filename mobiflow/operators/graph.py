@@ -9,7 +9,7 @@ executor recomputes one round, not the whole history) and tested for convergence
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobiflow.session import ensure_checkpoint_dir
@@ -116,37 +116,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("zone", "component", "size")
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 30) -> DataFrame:
-    """``(zone, community, size)``: weighted label propagation on the undirected graph.
+def modularity_communities(edges: DataFrame) -> DataFrame:
+    """``(zone, community, size)``: groups of nodes with more weight inside than chance would give.
 
-    Each step a node adopts the label carrying the largest total edge weight among its
-    neighbours (its own label counts as well, with the weight of its strongest edge, so
-    settled nodes stay put); ties go to the smallest label, which makes the result
-    independent of data order. Stops when no label changes.
+    Every node starts alone. Two communities attract each other when the weight between them
+    exceeds the product of their total weights over the graph's, which is what random
+    links would carry. In each round half of the communities, drawn anew by a hash, may
+    join the one that attracts them most, if it is in the other half. It ends when no two
+    communities attract each other; each merge leaves one community fewer, so it always
+    does. Directions are ignored, and a community is named by one of its nodes.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    w = edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
-    und = (w.union(w.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
-           .where(F.col("source") != F.col("target"))
-           .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    und = _settle(und)
-    keep = und.groupBy(F.col("source").alias("zone")).agg(F.max("weight").alias("__self"))
-    nodes = _settle(w.select(F.col("source").alias("zone")).union(w.select(F.col("target").alias("zone")))
-                    .distinct().join(keep, "zone", "left").fillna(0.0, ["__self"]))
-    labels = _settle(nodes.select("zone", F.col("zone").alias("community")))
-    for _ in range(max_iter):
-        before = labels
-        votes = (und.join(before.select(F.col("zone").alias("source"), F.col("community").alias("__l")), "source")
-                 .select(F.col("target").alias("zone"), "__l", "weight")
-                 .unionByName(nodes.join(before, "zone")
-                              .select("zone", F.col("community").alias("__l"), F.col("__self").alias("weight")))
-                 .groupBy("zone", "__l").agg(F.sum("weight").alias("__s")))
-        best = votes.groupBy("zone").agg(
-            F.min_by("__l", F.struct((-F.col("__s")).alias("s"), F.col("__l").alias("l"))).alias("community"))
-        labels = _settle(best)
-        changed = (labels.join(before.withColumnRenamed("community", "__prev"), "zone")
-                   .where(F.col("community") != F.col("__prev")).limit(1).count())
-        if changed == 0:
+    weight = F.sum("weight").cast("double").alias("weight")
+    pairs = edges.select("source", "target", "weight").where("source is not null and target is not null")
+    links = _settle(pairs.union(pairs.select("target", "source", "weight")).groupBy("source", "target").agg(weight))
+    labels = _settle(links.select(F.col("source").alias("zone")).distinct().withColumn("community", F.col("zone")))
+    total = links.agg(F.sum("weight")).first()[0]
+    step = 0
+    while True:
+        volumes = links.groupBy("source").agg(F.sum("weight").alias("volume"))
+        between = (links.where("source <> target").join(volumes, "source")
+                   .join(volumes.toDF("target", "other_volume"), "target")
+                   .withColumn("gain", F.col("weight") - F.col("volume") * F.col("other_volume") / F.lit(total)))
+        best = _settle(between.where("gain > 0").groupBy("source")
+                       .agg(F.min_by("target", F.struct(-F.col("gain"), "target")).alias("target")))
+        if best.isEmpty():
             break
+        step += 1
+
+        def stays(name: str, step: int = step) -> Column:
+            return F.pmod(F.xxhash64(F.lit(step), name), F.lit(2)) == 0
+
+        joins = best.where(~stays("source") & stays("target")).toDF("old", "new")
+        if joins.isEmpty():
+            continue
+        labels = _settle(labels.join(joins, F.col("community") == F.col("old"), "left")
+                         .select("zone", F.coalesce("new", "community").alias("community")))
+        for end in ("source", "target"):
+            links = (links.join(joins, F.col(end) == F.col("old"), "left")
+                     .withColumn(end, F.coalesce("new", end)).drop("old", "new"))
+        links = _settle(links.groupBy("source", "target").agg(weight))
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "community").select("zone", "community", "size")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mobiflow.operators.counts import device_count
 from mobiflow.operators.filters import assign_band
-from mobiflow.operators.graph import connected_components, label_propagation, weighted_pagerank
+from mobiflow.operators.graph import connected_components, modularity_communities, weighted_pagerank
 from mobiflow.plans import flows, standard
 from mobiflow.plans.flow_jobs import COUNT_MOVES_SQL_BODY
 from mobiflow.plans.sql import PINGS_CTE, bands_cte, in_band
@@ -132,8 +132,8 @@ def flow_components_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_communities_job(spark: SparkSession, root: str) -> DataFrame:
-    """Communities of municipalities that exchange more moves among themselves (label propagation)."""
-    return label_propagation(_span_edges(spark, root))
+    """Communities of municipalities that exchange more moves among themselves than chance would give."""
+    return modularity_communities(_span_edges(spark, root))
 
 
 def band_flow_forecast_job(spark: SparkSession, root: str, history: int = 4) -> DataFrame:

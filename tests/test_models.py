@@ -107,17 +107,36 @@ def test_band_request_equals_single_launch(spark):
 
 
 def test_communities_partition_the_nodes(spark):
-    from mobiflow.operators.graph import label_propagation
+    from mobiflow.operators.graph import modularity_communities
     # Two dense groups joined by one weak edge.
     edges = [("a", "b", 9.0), ("b", "c", 9.0), ("c", "a", 9.0), ("x", "y", 9.0), ("y", "z", 9.0),
              ("z", "x", 9.0), ("c", "x", 1.0)]
     df = spark.createDataFrame(edges, "source string, target string, weight double")
-    got = {r.zone: (r.community, r.size) for r in label_propagation(df).collect()}
+    got = {r.zone: (r.community, r.size) for r in modularity_communities(df).collect()}
     assert set(got) == {"a", "b", "c", "x", "y", "z"}
     assert got["a"][0] == got["b"][0] == got["c"][0] and got["x"][0] == got["y"][0] == got["z"][0]
     assert got["a"][0] != got["x"][0] and got["a"][1] == 3
 
 
+def test_communities_of_the_feed_hold_more_moves_than_chance(spark):
+    from mobiflow.plans import network_jobs
+    root = data_dir("sf0.01")
+    found = {r.zone: r.community for r in network_jobs.zone_communities_job(spark, root).collect()}
+    moves = network_jobs.range_moves_by_pair_job(spark, root).collect()
+    total = inside = 0
+    volume = {}
+    for r in moves:
+        a, b = found[r.source], found[r.target]
+        total += r.moves
+        inside += r.moves * (a == b)
+        for c in (a, b):
+            volume[c] = volume.get(c, 0) + r.moves
+    expected = sum((v / (2 * total)) ** 2 for v in volume.values())
+    assert inside / total > expected + 0.2
+    sizes = sorted((list(found.values()).count(c) for c in set(found.values())), reverse=True)
+    assert sizes[0] < len(found) / 2 and len([n for n in sizes if n >= 10]) >= 3
+
+
 def test_forecast_is_the_same_weekday_mean(spark):
     from mobiflow.plans import network_jobs
     root = data_dir("sf0.001")
