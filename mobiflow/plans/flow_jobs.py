@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflow.functions.bands import usable_bands
+from mobiflow.functions.bands import Band, usable_bands
 from mobiflow.operators.counts import count_moves_by_pair, device_count, per_million
 from mobiflow.operators.filters import assign_band, filter_zones
 from mobiflow.operators.sequence import dwell_time, filter_moves, next_ping
 from mobiflow.plans import flows, standard
 from mobiflow.plans.sql import PINGS_CTE, bands_cte, codes_cte, in_band
 from mobiflow.sources.feed import Feed
+from mobiflow.sources.params import read_zone_list_csv, require_codes
 from mobiflow.sources.pings import day_calendar
 
 # -- sequencing steps at municipality level ---------------------------------------------
@@ -89,24 +90,31 @@ def _scan(feed: Feed, start, end):
     return feed.pings() if start is None else feed.pings_range(start, end)
 
 
+def _codes(feed: Feed, zone_list: str, zone_file: str | None) -> DataFrame:
+    """Area codes of a CSV file if one is given, else of a list of the feed's table."""
+    if zone_file is None:
+        return feed.zone_codes(zone_list)
+    return require_codes(read_zone_list_csv(feed.spark, zone_file), zone_file)
+
+
 def municipality_band_flows_job(spark: SparkSession, root: str, dwell: int = standard.DWELL,
                                 tz: str = standard.TZ, band_set: str = standard.FLOW_BAND_SET,
                                 out: str | None = None, prefix: str | None = None,
-                                start=None, end=None) -> DataFrame:
+                                start=None, end=None, bands: tuple[Band, ...] | None = None) -> DataFrame:
     """Moves per million devices between all municipalities, by date and band of departure.
 
     With ``out``, one CSV per processed date and band is written there as well
     (header-only for a band without moves). ``start``/``end`` limit the run to a range.
+    ``bands`` replace the band set of the feed's table.
     """
     feed = Feed(spark, root)
-    bands = feed.band_set(band_set)
+    bands = bands or feed.band_set(band_set)
     pings = _scan(feed, start, end)
     result = flows.municipality_band_flows(pings, bands, dwell, tz)
     if out is not None:
         from mobiflow.sources.network_csv import write_band_flow_files, write_run_report
         write_band_flow_files(result, device_count(pings), bands, out, "od_municipio_all", prefix)
-        if start is None:
-            write_run_report(band_flows_summary_job(spark, root, dwell, tz), out)
+        write_run_report(band_flows_summary_job(spark, root, dwell, tz, start, end or start, bands), out)
     return result
 
 
@@ -156,11 +164,15 @@ CUSTOM_BAND_FLOWS_SQL = MUNICIPALITY_BAND_FLOWS_SQL.replace(
 def zone_band_flows_job(spark: SparkSession, root: str, zone_list: str = standard.ZONE_LIST,
                         dwell: int = standard.DWELL, tz: str = standard.TZ,
                         out: str | None = None, prefix: str | None = None,
-                        start=None, end=None) -> DataFrame:
-    """Moves per million devices between the listed census areas, by date and band."""
+                        start=None, end=None, zone_file: str | None = None,
+                        bands: tuple[Band, ...] | None = None) -> DataFrame:
+    """Moves per million devices between the listed census areas, by date and band.
+
+    ``zone_file``, a CSV file with a ``CVEGEO`` column, and ``bands`` replace the feed's tables.
+    """
     feed = Feed(spark, root)
-    bands = feed.band_set(standard.FLOW_BAND_SET)
-    codes = feed.zone_codes(zone_list)
+    bands = bands or feed.band_set(standard.FLOW_BAND_SET)
+    codes = _codes(feed, zone_list, zone_file)
     pings = _scan(feed, start, end)
     result = flows.zone_band_flows(pings, codes, bands, dwell, tz)
     if out is not None:
@@ -173,15 +185,16 @@ def zone_band_flows_job(spark: SparkSession, root: str, zone_list: str = standar
 def window_flows_job(spark: SparkSession, root: str, window: str = standard.WINDOW,
                      zone_list: str = standard.ZONE_LIST, dwell: int = standard.DWELL,
                      tz: str = standard.TZ, out: str | None = None,
-                     prefix: str | None = None, day=None) -> DataFrame:
+                     prefix: str | None = None, day=None, zone_file: str | None = None) -> DataFrame:
     """Moves per million devices between listed areas inside one wall-clock window, per date.
 
-    ``day`` limits the run to one partition date.
+    ``day`` limits the run to one partition date. ``zone_file``, a CSV file with a ``CVEGEO``
+    column, replaces the feed's zone list.
     """
     from mobiflow.operators.filters import parse_window
     parse_window(window)
     feed = Feed(spark, root)
-    codes = feed.zone_codes(zone_list)
+    codes = _codes(feed, zone_list, zone_file)
     pings = _scan(feed, day, day)
     result = flows.window_flows(pings, window, codes, dwell, tz)
     if out is not None:
@@ -321,7 +334,7 @@ def dwell_sensitivity_job(spark: SparkSession, root: str, steps: tuple[int, ...]
 
 def band_flows_summary_job(spark: SparkSession, root: str, dwell: int = standard.DWELL,
                            tz: str = standard.TZ, start: str | None = None,
-                           end: str | None = None) -> DataFrame:
+                           end: str | None = None, bands: tuple[Band, ...] | None = None) -> DataFrame:
     """Run record of the municipality band flows: status, devices, edges, moves per slice.
 
     Every date of the span appears with every band: ``missing`` without a partition,
@@ -329,11 +342,11 @@ def band_flows_summary_job(spark: SparkSession, root: str, dwell: int = standard
     """
     from mobiflow.functions.clock import parse_date
     feed = Feed(spark, root)
-    bands = usable_bands(feed.band_set(standard.FLOW_BAND_SET))
-    pings = feed.pings()
-    lo, hi = feed.span()
+    bands = usable_bands(bands or feed.band_set(standard.FLOW_BAND_SET))
+    lo, hi = (None, None) if start and end else feed.span()
     lo = parse_date(start) if start else lo
     hi = parse_date(end) if end else hi
+    pings = feed.pings_range(lo, hi)
     counts = flows.municipality_move_counts(pings, bands, dwell, tz)
     per_day = pings.groupBy("date").agg(F.count_distinct("caid").alias("devices"))
     slices = counts.groupBy("date", "band").agg(F.count(F.lit(1)).alias("edges"), F.sum("n").alias("moves"))

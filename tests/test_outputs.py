@@ -122,3 +122,23 @@ def test_an_unreadable_day_leaves_the_other_days_files(spark, scratch):
     status = {r[0]: r[2] for r in _read(out, "_run_report.csv")[1:]}
     assert status == {"2025-02-10": "failed", "2025-02-11": "ok", "2025-02-12": "failed", "2025-02-13": "ok"}
     assert {r.date.day for r in network.select("date").distinct().collect()} == {11, 13}
+
+
+def test_jobs_run_from_pings_and_a_zone_file_alone(spark, scratch):
+    from mobiflow.plans.flow_jobs import zone_band_flows_job
+    source, root = data_dir("sf0.001"), f"{scratch}/feed"
+    spark.read.parquet(f"{source}/pings.parquet").write.parquet(f"{root}/pings")
+    codes = [r[0] for r in spark.read.parquet(f"{source}/zone_lists.parquet")
+             .where("list_name = 'zm_valle_centro' and CVEGEO is not null").select("CVEGEO").distinct().collect()]
+    with open(f"{scratch}/zones.csv", "w", encoding="utf-8") as fh:
+        fh.write("CVEGEO\n" + "\n".join(codes) + "\n")
+    got = zone_band_flows_job(spark, root, zone_file=f"{scratch}/zones.csv", bands=FLOW_BANDS).collect()
+    assert got and any(r.source.startswith("0") for r in got)
+    assert normalise(got) == normalise(zone_band_flows_job(spark, source).collect())
+
+
+def test_the_run_report_names_the_bands_and_days_of_the_run(spark, scratch):
+    source = data_dir("sf0.001")
+    municipality_band_flows_job(spark, source, start="2025-02-11", end="2025-02-12", bands=FLOW_BANDS[:2], out=scratch)
+    report = _read(scratch, "_run_report.csv")[1:]
+    assert {(r[0], r[1]) for r in report} == {(d, b.name) for d in ("2025-02-11", "2025-02-12") for b in FLOW_BANDS[:2]}
