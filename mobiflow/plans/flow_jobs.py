@@ -104,7 +104,8 @@ def municipality_band_flows_job(spark: SparkSession, root: str, dwell: int = sta
     """Moves per million devices between all municipalities, by date and band of departure.
 
     With ``out``, one CSV per processed date and band is written there as well
-    (header-only for a band without moves). ``start``/``end`` limit the run to a range.
+    (header-only for a band without moves), and a run report unless the run is for a single
+    day. ``start``/``end`` limit the run to a range.
     ``bands`` replace the band set of the feed's table.
     """
     feed = Feed(spark, root)
@@ -114,7 +115,8 @@ def municipality_band_flows_job(spark: SparkSession, root: str, dwell: int = sta
     if out is not None:
         from mobiflow.sources.network_csv import write_band_flow_files, write_run_report
         write_band_flow_files(result, device_count(pings), bands, out, "od_municipio_all", prefix)
-        write_run_report(band_flows_summary_job(spark, root, dwell, tz, start, end or start, bands), out)
+        if start is None or str(end or start) != str(start):
+            write_run_report(band_flows_summary_job(spark, root, dwell, tz, start, end or start, bands), out)
     return result
 
 
