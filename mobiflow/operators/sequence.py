@@ -37,17 +37,18 @@ _LAST_SEGMENT = 2**62
 _SAMPLE_AT_LIMIT = 1000
 
 
-def hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int | None) -> DataFrame | None:
+def hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int | DataFrame | None) -> DataFrame | None:
     """Keys of the groups that may hold more than ``max_group_rows`` rows, with a segment width.
 
     Groups are counted on a Bernoulli sample that keeps about 1,000 rows of a group at
     the limit, so the counting shuffle is a small fraction of the data; a group is taken
     as hot from half that many sampled rows. Missing a hot group (vanishingly unlikely
     at these sample sizes) would only cost speed: splitting never changes a result.
-    ``None`` means that every group fits one task.
+    ``None`` means that every group fits one task. The result may be passed on as the
+    ``max_group_rows`` of later steps over the same groups, which then skip the count.
     """
-    if max_group_rows is None:
-        return None
+    if max_group_rows is None or isinstance(max_group_rows, DataFrame):
+        return max_group_rows
     fraction = min(1.0, _SAMPLE_AT_LIMIT / max_group_rows)
     sampled = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
     floor = max_group_rows if fraction >= 1.0 else _SAMPLE_AT_LIMIT // 2
@@ -99,7 +100,7 @@ def _segment_edges(x: DataFrame, keys: Sequence[str], ts: str, zone: str) -> Dat
 
 def attach_next(df: DataFrame, keys: Sequence[str] = ("date", "caid"), ts: str = "utc_timestamp",
                 zone: str = "zone", out_zone: str = "target", out_ts: str = "target_time",
-                max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS,
+                max_group_rows: int | DataFrame | None = DEFAULT_MAX_GROUP_ROWS,
                 first_flag: str | None = None) -> DataFrame:
     """Adds the zone and time of the next row of the same group in ``(ts, zone)`` order.
 
@@ -129,7 +130,7 @@ def attach_next(df: DataFrame, keys: Sequence[str] = ("date", "caid"), ts: str =
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], ts: str = "utc_timestamp", zone: str = "zone",
-                max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                max_group_rows: int | DataFrame | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Adds ``rn_asc`` and ``rn_desc``: each row's position from both ends of its group."""
     split = hot_groups(df, keys, max_group_rows)
     if split is None:

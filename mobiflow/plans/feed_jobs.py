@@ -236,7 +236,7 @@ def quarantine_bad_pings_job(spark: SparkSession, root: str, out: str | None = N
               .when(F.col("utc_timestamp").isNull(), F.lit("no_time")))
     tagged = raw.withColumn("reason", reason)
     folder = out or run_dir(spark, "quarantine")
-    (tagged.where(F.col("reason").isNull()).drop("reason")
+    (tagged.where(F.col("reason").isNull()).drop("reason").hint("rebalance", "date")
      .write.mode("errorifexists").partitionBy("date").parquet(f"{folder}/clean"))
     (tagged.where(F.col("reason").isNotNull())
      .select("caid", "utc_timestamp", "cvegeo", "date", "reason")
@@ -249,7 +249,9 @@ def distinct_pings_job(spark: SparkSession, root: str, out: str | None = None) -
     raw = Feed(spark, root).raw_pings()
     stored = [c for c in raw.columns if c != "date"]
     folder = out or run_dir(spark, "distinct-pings")
-    raw.select(*stored).distinct().write.mode("errorifexists").partitionBy("year", "month", "day").parquet(folder)
+    days = ["year", "month", "day"]
+    (raw.select(*stored).distinct().hint("rebalance", *days)
+     .write.mode("errorifexists").partitionBy(*days).parquet(folder))
     back = spark.read.parquet(folder)
     return back.select(*stored)
 

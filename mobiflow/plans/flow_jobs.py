@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflow.functions.bands import Band, usable_bands
+from mobiflow.functions.bands import FLOW_BANDS, Band, usable_bands
 from mobiflow.operators.counts import count_moves_by_pair, device_count, per_million
+from mobiflow.operators.endpoints import observed_zones, zone_pairs
 from mobiflow.operators.filters import assign_band, filter_zones
 from mobiflow.operators.sequence import dwell_time, filter_moves, next_ping
 from mobiflow.plans import flows, standard
 from mobiflow.plans.sql import PINGS_CTE, bands_cte, codes_cte, in_band
 from mobiflow.sources.feed import Feed
 from mobiflow.sources.params import read_zone_list_csv, require_codes
-from mobiflow.sources.pings import day_calendar
+from mobiflow.sources.pings import day_calendar, read_pings
 
 # -- sequencing steps at municipality level ---------------------------------------------
 
@@ -175,7 +176,22 @@ def zone_band_flows_job(spark: SparkSession, root: str, zone_list: str = standar
     feed = Feed(spark, root)
     bands = bands or feed.band_set(standard.FLOW_BAND_SET)
     codes = _codes(feed, zone_list, zone_file)
-    pings = _scan(feed, start, end)
+    return _zone_band_flows(_scan(feed, start, end), codes, bands, dwell, tz, out, prefix)
+
+
+def zone_band_flows_from_files(spark: SparkSession, folder: str, zone_file: str, dwell: int = standard.DWELL,
+                               out: str | None = None, prefix: str | None = None) -> DataFrame:
+    """Moves between listed census areas in the standard bands, from a ping folder and a CSV file alone.
+
+    ``folder`` holds the pings in day folders, ``zone_file`` has a ``CVEGEO`` column. With
+    ``out``, one CSV per date with devices and band is written there as well.
+    """
+    feed = Feed(spark, folder, pings=read_pings(spark, folder))
+    return _zone_band_flows(feed.pings(), _codes(feed, "", zone_file), FLOW_BANDS, dwell, standard.TZ, out, prefix)
+
+
+def _zone_band_flows(pings: DataFrame, codes: DataFrame, bands: tuple[Band, ...], dwell: int, tz: str,
+                     out: str | None, prefix: str | None) -> DataFrame:
     result = flows.zone_band_flows(pings, codes, bands, dwell, tz)
     if out is not None:
         from mobiflow.sources.network_csv import write_band_flow_files
@@ -285,12 +301,9 @@ def dense_band_flows_job(spark: SparkSession, root: str, dwell: int = standard.D
     pings = feed.pings()
     result = flows.municipality_band_flows(pings, bands, dwell, tz)
     totals = device_count(pings).where(F.col("devices") > 0).select("date")
-    zones = (flows.municipality_pings(pings).where(F.col("zone").isNotNull())
-             .select("date", "zone").distinct()
-             .join(F.broadcast(totals), "date"))
+    zones = observed_zones(flows.municipality_pings(pings), ["date"]).join(F.broadcast(totals), "date")
     labels = F.explode(F.array(*[F.lit(b.name) for b in bands])).alias("band")
-    frame = (zones.select("date", labels, F.col("zone").alias("source"))
-             .join(zones.select("date", F.col("zone").alias("target")), "date"))
+    frame = zone_pairs(zones, ["date"]).select("date", labels, "source", "target")
     return (frame.join(result, ["date", "band", "source", "target"], "left")
             .select("date", "band", "source", "target", F.coalesce("w", F.lit(0.0)).alias("w")))
 

@@ -34,8 +34,11 @@ def zone_list_codes(zone_lists: DataFrame, name: str) -> DataFrame:
 
 
 def read_zone_list_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``(zone)`` from a CSV file with a ``CVEGEO`` header column, read as text."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """``(zone)`` from a CSV file with a ``CVEGEO`` header column, read as text.
+
+    Quoted fields of other columns may hold commas, line breaks and doubled quotes.
+    """
+    raw = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
     if "CVEGEO" not in raw.columns:
         raise ValueError(f"{path}: a zone list needs a CVEGEO column")
     return (raw.select(strip_blank(F.col("CVEGEO")).alias("zone"))

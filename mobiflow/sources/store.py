@@ -16,7 +16,6 @@ it whole, a date written before a stop but not logged is never duplicated.
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 from collections.abc import Sequence
 
@@ -33,9 +32,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _new_version() -> str:
-    """Sortable and unique: milliseconds since the epoch, then a random suffix."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+def _new_version(spark: SparkSession, store: str) -> str:
+    """One more than the store's highest version number, then a random suffix."""
+    fs, root = _fs(spark, store)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    numbers = [int(n.removeprefix(f"{VERSION}=").split("-")[0]) for n in names if n.startswith(f"{VERSION}=")]
+    return f"{max(numbers, default=0) + 1:015d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_dates(flows: DataFrame, dates: Sequence[dt.date], store: str) -> str | None:
@@ -49,8 +51,9 @@ def write_dates(flows: DataFrame, dates: Sequence[dt.date], store: str) -> str |
         markers = markers.withColumn(c, F.lit(None).cast(dict(flows.dtypes)[c]))
     rows = (flows.where(F.col("date").isin(list(dates))).withColumn(MARKER, F.lit(False))
             .unionByName(markers.withColumn(MARKER, F.lit(True))))
-    version = _new_version()
-    rows.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(
+    version = _new_version(spark, store)
+    # Gathers the rows of a date in few files, yet splits a date that is too large for one task.
+    rows.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(
         f"{store.rstrip('/')}/{VERSION}={version}")
     return version
 
