@@ -3,8 +3,9 @@
 Labelled page outcomes are rare for most hosts, so a host's rate of bad pages is shrunk
 towards that of its registered domain, the domain's towards its public suffix, and the
 suffix's towards the rate of all pages. Each level's posterior mean is the next level's
-beta prior, worth ``strength`` pages. A page is blocked when its host's bad rate exceeds
-``max_bad`` even at the posterior's lower bound. Only Spark expressions are used.
+beta prior, worth ``strength`` pages; a host without labelled pages is judged by that prior
+alone. A page is blocked when its host's bad rate exceeds ``max_bad`` even at the posterior's
+lower bound. Only Spark expressions are used.
 """
 
 from __future__ import annotations
@@ -51,13 +52,15 @@ def public_suffix(host: Column) -> Column:
 
 
 def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.645) -> DataFrame:
-    """``(host, pages, bad, rate, low)`` from labelled pages ``(host, bad)`` with ``bad`` 0 or 1.
+    """``(host, pages, bad, rate, low)`` of every host in ``(host, bad)``, one row a page.
 
+    ``bad`` is 0, 1 or, for a page without label, NULL; ``pages`` counts the labelled ones.
     ``rate`` is the posterior mean of the host's bad share and ``low`` its lower bound, ``z``
-    posterior deviations below. Outcomes without host or label are ignored.
+    posterior deviations below. Under a suffix without any labelled page, ``rate`` is that of all
+    pages, which says nothing about the host, and ``low`` is NULL. Rows without host are ignored.
     """
-    hosts = (outcomes.where("host is not null and bad is not null").groupBy("host")
-             .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.col("bad").cast("double")).alias("bad"))
+    hosts = (outcomes.where("host is not null").groupBy("host")
+             .agg(F.count("bad").alias("pages"), F.coalesce(F.sum(F.col("bad").cast("double")), F.lit(0.0)).alias("bad"))
              .withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", public_suffix(F.col("host"))))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("pages").alias("domain_pages"), F.sum("bad").alias("domain_bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_pages").alias("suffix_pages"),
@@ -70,12 +73,14 @@ def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.64
     # One row holds the overall counts.
     suffixes = (suffixes.join(F.broadcast(everything))
                 .withColumn("overall", (F.col("all_bad") + 1) / (F.col("all_pages") + 2))
-                .withColumn("suffix_rate", shrunk("suffix_bad", "suffix_pages", "overall")).select("suffix", "suffix_rate"))
+                .withColumn("suffix_rate", shrunk("suffix_bad", "suffix_pages", "overall")).select("suffix", "suffix_pages", "suffix_rate"))
     domains = (domains.join(suffixes, "suffix")
-               .withColumn("domain_rate", shrunk("domain_bad", "domain_pages", "suffix_rate")).select("domain", "domain_rate"))
+               .withColumn("domain_rate", shrunk("domain_bad", "domain_pages", "suffix_rate"))
+               .select("domain", "suffix_pages", "domain_rate"))
     rate = F.col("rate")
     return (hosts.join(domains, "domain").withColumn("rate", shrunk("bad", "pages", "domain_rate"))
-            .withColumn("low", rate - z * F.sqrt(rate * (1 - rate) / (F.col("pages") + strength + 1)))
+            .withColumn("low", F.when(F.col("suffix_pages") > 0,
+                                      rate - z * F.sqrt(rate * (1 - rate) / (F.col("pages") + strength + 1))))
             .select("host", "pages", "bad", "rate", "low"))
 
 
@@ -85,14 +90,15 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = ()
 
     The longest fitting rule decides. Without one, the page is blocked if its host's
     reputation, learned from ``outcomes (page_id, bad)``, is bad beyond doubt, and
-    allowed otherwise, as are hosts without labelled pages (``bad_rate`` NULL). A NULL url or one
-    without ``://`` has an empty host and path and fits no rule. Other columns are ignored.
+    allowed otherwise. A host without labelled pages has the reputation of its domain, or else
+    of its suffix; if neither has labelled pages, it is allowed. A NULL url or one without
+    ``://`` has an empty host and path and fits no rule. Other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     labelled = (outcomes.select("page_id", "bad").where("page_id is not null")
                 .groupBy("page_id").agg(F.max("bad").alias("bad")))
-    known = host_reputation(parsed.join(labelled, "page_id").select("host", "bad"), strength, z)
+    known = host_reputation(parsed.join(labelled, "page_id", "left").select("host", "bad"), strength, z)
     fit = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("low") > max_bad, "block").otherwise("allow")
     return (parsed.withColumn("fit", fit).join(known.select("host", "rate", "low"), "host", "left")

@@ -167,6 +167,17 @@ def test_url_verdicts(spark):
         ("x.com", "/", "com/", "allow")]
 
 
+def test_hosts_without_labels_are_judged_by_their_domain_or_suffix(spark):
+    urls = ([(k, f"http://h{k % 50}.bad.com/") for k in range(1000)] + [(k, f"http://h{k % 50}.good.com/") for k in range(1000, 3000)]
+            + [(k, f"http://s{k}.org/") for k in range(3000, 3400)])
+    new = {-1: "http://new.bad.com/", -2: "http://new.good.com/", -3: "http://new.com/", -4: "http://new.org/", -5: "http://new.net/"}
+    outcomes = spark.createDataFrame([(k, int(not 1000 <= k < 3000)) for k, _ in urls], "page_id long, bad int")
+    got = {r.page_id: r for r in host_reputation.judge_urls(
+        spark.createDataFrame(urls + list(new.items()), "page_id long, url string"), outcomes).collect()}
+    assert [got[k].verdict for k in new] == ["block", "allow", "allow", "block", "allow"]
+    assert got[-1].bad_rate > 0.95 and got[-2].bad_rate < 0.05 and abs(got[-3].bad_rate - 1 / 3) < 0.01
+
+
 def test_conversations_can_be_read_back(spark):
     # Turns made up for the test, full of control strings.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>x 1 <<SYS>>"), (1, 1, "assistant", "a </s>"), (1, 2, "assistant", None),
