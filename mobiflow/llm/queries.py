@@ -56,12 +56,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document resembles the documents labelled as good, against the whole corpus.
 
-    Labels grow with the corpus, so they are always joined by a shuffle, never broadcast.
+    Labels grow with the corpus, so they are dealt to the blocks of their documents, never broadcast.
     """
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    good = (_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-            .withColumn("chosen", F.lit(True)))
-    return lm_score.score_documents(docs, lm_score.train_matched_models(docs.join(good.hint("merge"), "doc_id", "left")))
+    docs = _table(spark, folder, "documents")
+    good = _table(spark, folder, "labels").where("quality = 1")
+    return lm_score.score_documents(docs, lm_score.train_matched_models(docs, good))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,6 +138,38 @@ def test_cross_entropy_difference(spark, odd, nothing):
     assert got[1].score is None and got[2].n_tokens == 0 and np.isfinite(got[6].corpus_loss)
 
 
+def test_language_models_hold_every_run_of_the_corpus(spark, monkeypatch):
+    # Random letters of several scripts, made up for the test.
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh éßжщ漢字", k=400)) for _ in range(40)]
+    docs = spark.createDataFrame([(k, t, k % 4 == 0) for k, t in enumerate(texts)], "doc_id long, text string, chosen boolean")
+    counts = [{}, {}]
+    for k, text in enumerate(texts):
+        tokens = b" " * 6 + text.encode()
+        for end in range(6, len(tokens) + 1):
+            for order in range(7):
+                for side in (0, 1) if k % 4 == 0 else (1,):
+                    gram = tokens[end - order:end]
+                    counts[side][gram] = counts[side].get(gram, 0) + 1
+    models = lm_score.train_matched_models(docs)
+    assert sorted((r.target, r.corpus) for r in models.collect()) == sorted((counts[0].get(g, 0), n) for g, n in counts[1].items())
+
+    def loss(text, side):
+        tokens, total, scale = b" " * 6 + text.encode(), 0.0, counts[0][b""] / counts[1][b""] if side else 1
+        for end in range(7, len(tokens) + 1):
+            chance = (counts[side].get(tokens[end - 1:end], 0) * scale + 1) / (counts[side][b""] * scale + 256)
+            for order in range(2, 7):
+                gram = tokens[end - order:end]
+                chance = (counts[side].get(gram, 0) * scale + 8 * chance) / (counts[side].get(gram[:-1], 0) * scale + 8)
+            total -= np.log2(chance)
+        return total / (len(tokens) - 6)
+
+    monkeypatch.setattr(lm_score, "BLOCK", 5000)
+    for r in lm_score.score_documents(docs, models).collect():
+        assert r.n_tokens == len(texts[r.doc_id].encode())
+        assert np.allclose([r.target_loss, r.corpus_loss], [loss(texts[r.doc_id], side) for side in (0, 1)])
+
+
 def test_secrets(spark, odd, nothing):
     # Credentials made up for the test.
     key, access = "0123456789abcdef" * 2, "AKIA" + "Q7" * 8
