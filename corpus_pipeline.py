@@ -16,6 +16,8 @@ from mobiflow.session import run_dir
 
 #: Documents whose language is less certain than this are dropped.
 LEAST_CERTAINTY = 0.5
+#: Documents that share this percentage of their word runs are copies of each other.
+COPY_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("not kept"), "doc_id", "left_anti")
+    return docs.join(near_duplicates.near_duplicates(docs, COPY_PERCENT).where("not kept"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

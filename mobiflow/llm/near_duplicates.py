@@ -24,6 +24,7 @@ similarity of at least ``percent``; linked documents form groups. The steps:
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,33 +36,48 @@ from mobiflow.llm.text import distinct, map_columns, mix, shingles, word_hashes
 from mobiflow.operators.graph import component_labels
 from mobiflow.session import ensure_checkpoint_dir
 
-#: A pair at the similarity limit of 0.85 shares no band with probability below 3e-7.
+#: Fewest bands, and samples in each.
 BANDS, ROWS = 32, 6
+#: A pair at the similarity limit shares no band with at most this probability.
+MISSED = 3e-7
 SKETCH_BITS = 512
 #: Bits of the odd sketch over a whole set; every set bit of an XOR is at least one shingle that only one side has.
 SET_BITS = 2048
+#: Samples in a sketch.
 _SAMPLES = BANDS * ROWS
-_rng = np.random.default_rng(20240607)
-_FACTORS = _rng.integers(0, 2**31, _SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _rng.integers(0, 2**32, _SAMPLES, np.uint32)
-_BAND_FACTORS = _rng.integers(0, 2**63, (BANDS, ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES = _rng.integers(0, 2**63, _SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _samples(held: np.ndarray) -> np.ndarray:
+def band_count(percent: int) -> int:
+    """Bands that find pairs from ``percent`` similarity on."""
+    return max(BANDS, math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.99) ** ROWS)))
+
+
+@lru_cache
+def _functions(bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Factors and offsets of the samples' hash functions, and factors of bands and sketch places."""
+    rng = np.random.default_rng(20240607)
+    return (rng.integers(0, 2**31, bands * ROWS, np.uint32) * np.uint32(2) + np.uint32(1),
+            rng.integers(0, 2**32, bands * ROWS, np.uint32),
+            rng.integers(0, 2**63, (bands, ROWS), np.uint64) * np.uint64(2) + np.uint64(1),
+            rng.integers(0, 2**63, _SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1))
+
+
+def _samples(held: np.ndarray, bands: int) -> np.ndarray:
     """The smallest value of each hash function over a set of shingles."""
-    low = np.full(_SAMPLES, 2**32 - 1, np.uint32)
+    factors, offsets, _, _ = _functions(bands)
+    low = np.full(len(factors), 2**32 - 1, np.uint32)
     halves = (held >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(halves), 2048):
-        part = halves[None, start:start + 2048] * _FACTORS[:, None]
-        part += _OFFSETS[:, None]
+        part = halves[None, start:start + 2048] * factors[:, None]
+        part += offsets[:, None]
         np.minimum(low, part.min(axis=1), out=low)
     return low
 
 
-def _odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Bitmap in which sample i flips the bit that its value and i choose."""
-    return _parity(mix(samples.astype(np.uint64) * _PLACES + _PLACES), SKETCH_BITS)
+def _odd_sketch(samples: np.ndarray, bands: int) -> np.ndarray:
+    """Bitmap in which each of the first samples flips the bit that its value and number choose."""
+    places = _functions(bands)[3]
+    return _parity(mix(samples[:_SAMPLES].astype(np.uint64) * places + places), SKETCH_BITS)
 
 
 def _parity(values: np.ndarray, bits: int) -> np.ndarray:
@@ -70,13 +86,13 @@ def _parity(values: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
-def _band_keys(samples: np.ndarray) -> np.ndarray:
-    wide = samples.astype(np.uint64).reshape(BANDS, ROWS) + np.uint64(1)
-    return mix((wide * _BAND_FACTORS).sum(axis=1, dtype=np.uint64)).view(np.int64)
+def _band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
+    wide = samples.astype(np.uint64).reshape(bands, ROWS) + np.uint64(1)
+    return mix((wide * _functions(bands)[2]).sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
-def document_signatures(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, set_key, bands, sketch)`` of every row of ``(doc_id, text)``."""
+def document_signatures(docs: DataFrame, count: int = BANDS) -> DataFrame:
+    """``(doc_id, n_shingles, set_key, bands, sketch)`` of every row of ``(doc_id, text)``, with ``count`` bands."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         sizes, keys, bands, sketches = [], [], [], []
@@ -84,10 +100,10 @@ def document_signatures(docs: DataFrame) -> DataFrame:
             held = distinct(shingles(word_hashes(text.as_py())))
             sizes.append(len(held))
             if len(held):
-                samples = _samples(held)
+                samples = _samples(held, count)
                 keys.append(xxhash.xxh3_128_digest(held.tobytes()))
-                bands.append(_band_keys(samples))
-                sketches.append(_odd_sketch(samples))
+                bands.append(_band_keys(samples, count))
+                sketches.append(_odd_sketch(samples, count))
             else:
                 keys.append(None), bands.append(None), sketches.append(None)
         return [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
@@ -156,7 +172,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     (``component_id`` NULL). Columns other than ``doc_id`` and ``text`` are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    marks = document_signatures(docs).checkpoint()
+    marks = document_signatures(docs, band_count(percent)).checkpoint()
     sized = marks.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
     first = sized.groupBy("set_key").agg(F.min("doc_id").alias("id"))
     leaders = (sized.join(first, "set_key").where(F.col("doc_id") == F.col("id"))

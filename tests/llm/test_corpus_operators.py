@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mobiflow.llm import (chat_format, decontamination, fingerprints, host_reputation, language_id, lm_score, mixture,
                           near_duplicates, secret_scan, toxicity)
 from mobiflow.session import ensure_checkpoint_dir
@@ -69,6 +70,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(_shingles(texts[r.doc_id])) for r in got)
 
 
+def test_pipeline_keeps_one_of_copies_from_80_percent_on(spark):
+    texts = {}
+    for family in range(20):
+        words = _text(family, 150).split()
+        texts[2 * family] = " ".join(words)
+        for place in (30, 70, 110):
+            words[place] = "edited"
+        texts[2 * family + 1] = " ".join(words)
+        one, two = _shingles(texts[2 * family]), _shingles(texts[2 * family + 1])
+        assert 0.8 <= len(one & two) / len(one | two) < 0.85
+    kept = corpus_pipeline.keep_one_copy(spark, _docs(spark, [(k, t, "a") for k, t in texts.items()]), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+    assert [near_duplicates.band_count(percent) for percent in (80, 85, 100)] == [50, 32, 32]
+
+
 def test_near_duplicates_of_odd_rows(odd, nothing):
     got = [(r.doc_id, r.n_shingles > 0, r.component_id, r.kept) for r in near_duplicates.near_duplicates(odd).collect()]
     assert sorted(got, key=str) == sorted(
