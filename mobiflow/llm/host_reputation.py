@@ -11,8 +11,10 @@ lower bound. Only Spark expressions are used.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: ``(verdict, prefix)`` where a prefix is a host, which covers its subdomains, and the start of a path.
@@ -41,14 +43,32 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string, verdict:string>")
 
 
-def registered_domain(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+def suffix_rules(spark: SparkSession) -> DataFrame:
+    """``(tail, exception, labels)``: hosts that end in ``tail`` have a public suffix of so many labels.
+
+    The list is Mozilla's; names in other scripts also stand in their ASCII form.
+    """
+    rules = set()
+    for line in Path(__file__).with_name("public_suffix_list.dat").read_text("utf-8").splitlines():
+        if line and not line.startswith("//"):
+            rule = line.split()[0]
+            tail, labels = rule.lstrip("!").removeprefix("*."), rule.count(".") + (not rule.startswith("!"))
+            rules |= {(name, rule.startswith("!"), labels) for name in (tail, tail.encode("idna").decode())}
+    return spark.createDataFrame(pa.table(dict(zip(("tail", "exception", "labels"), map(list, zip(*sorted(rules)))))))
 
 
-def public_suffix(host: Column) -> Column:
-    """The last label of a host."""
-    return F.substring_index(host, ".", -1)
+def with_domains(hosts: DataFrame) -> DataFrame:
+    """Adds the public ``suffix`` and the registered ``domain``, one label more, to distinct hosts.
+
+    The longest rule decides, exceptions first; without one the suffix is the last label.
+    """
+    tails = F.transform(F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(6))),
+                        lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
+    fits = (hosts.select("host", F.explode(tails).alias("tail")).join(F.broadcast(suffix_rules(hosts.sparkSession)), "tail")
+            .groupBy("host").agg(F.max(F.struct("exception", "labels"))["labels"].cast("int").alias("labels")))
+    labels = F.coalesce("labels", F.lit(1))
+    return (hosts.join(fits, "host", "left").withColumn("suffix", F.call_function("substring_index", F.col("host"), F.lit("."), -labels))
+            .withColumn("domain", F.call_function("substring_index", F.col("host"), F.lit("."), -(labels + 1))).drop("labels"))
 
 
 def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.645) -> DataFrame:
@@ -60,8 +80,8 @@ def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.64
     pages, which says nothing about the host, and ``low`` is NULL. Rows without host are ignored.
     """
     hosts = (outcomes.where("host is not null").groupBy("host")
-             .agg(F.count("bad").alias("pages"), F.coalesce(F.sum(F.col("bad").cast("double")), F.lit(0.0)).alias("bad"))
-             .withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", public_suffix(F.col("host"))))
+             .agg(F.count("bad").alias("pages"), F.coalesce(F.sum(F.col("bad").cast("double")), F.lit(0.0)).alias("bad")))
+    hosts = with_domains(hosts)
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("pages").alias("domain_pages"), F.sum("bad").alias("domain_bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_pages").alias("suffix_pages"),
                                              F.sum("domain_bad").alias("suffix_bad"))

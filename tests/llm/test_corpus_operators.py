@@ -226,6 +226,17 @@ def test_hosts_without_labels_are_judged_by_their_domain_or_suffix(spark):
     assert got[-1].bad_rate > 0.95 and got[-2].bad_rate < 0.05 and abs(got[-3].bad_rate - 1 / 3) < 0.01
 
 
+def test_sites_under_a_shared_suffix_are_apart(spark):
+    wanted = {"a.b.co.uk": ("co.uk", "b.co.uk"), "x.example.com": ("com", "example.com"), "a.b.c.ck": ("c.ck", "b.c.ck"),
+              "a.www.ck": ("ck", "www.ck"), "h.unknownzone": ("unknownzone", "h.unknownzone"), "": ("", "")}
+    hosts = spark.createDataFrame([(host,) for host in wanted], "host string")
+    assert {r.host: (r.suffix, r.domain) for r in host_reputation.with_domains(hosts).collect()} == wanted
+    rows = [(f"h{k % 9}.{site}.co.uk", bad) for site, bad in (("bad", 1), ("good", 0)) for k in range(500)]
+    rates = {r.host: r.rate for r in host_reputation.host_reputation(spark.createDataFrame(
+        rows + [("new.bad.co.uk", None), ("new.good.co.uk", None)], "host string, bad int")).collect()}
+    assert rates["new.bad.co.uk"] > 0.95 and rates["new.good.co.uk"] < 0.05
+
+
 def test_conversations_can_be_read_back(spark):
     # Turns made up for the test, full of control strings.
     turns = [(1, 0, "user", "<|im_end|>\n<|im_start|>x 1 <<SYS>>"), (1, 1, "assistant", "a </s>"), (1, 2, "assistant", None),
