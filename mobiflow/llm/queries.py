@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobiflow.llm import (chat_format, decontamination, fingerprints, host_reputation, language_id, lm_score, mixture,
-                          near_duplicates, secret_scan, toxicity)
+from mobiflow.llm import (chat_format, decontamination, fingerprints, host_reputation, language_id, licence_scan, lm_score,
+                          mixture, near_duplicates, secret_scan, source_audit, toxicity)
 from mobiflow.llm.text import held_out
 
 #: Share of each source in the mix, dealt to the sources by name.
@@ -21,6 +21,9 @@ TOXIC_SCORE = 0.3
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/"))
 
+#: Notices that every scan reports by place, whatever else it finds.
+STANDARD_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -114,3 +117,20 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     return (mixture.plan_mixture(_table(spark, folder, "documents"), SOURCE_WEIGHTS)
             .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabulary of each source differs from the other sources of its language, and by which terms."""
+    return source_audit.compare_sources(_table(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences of every document, places of the standard notices, and how much the terms restrict reuse."""
+    standard = F.filter("notices", lambda n: n["phrase"].isin(*STANDARD_NOTICES))
+    places, named = F.transform("standard", lambda n: n["word"]), F.transform("standard", lambda n: n["label"])
+    return (licence_scan.find_licences(_table(spark, folder, "documents")).withColumn("standard", standard)
+            .select("doc_id", "n_words", F.size("standard").cast("long").alias("n_base"),
+                    F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+                    F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+                    F.array_join(F.array_sort(F.array_union(named, "labels")), ",").alias("labels"),
+                    F.col("restriction").alias("score")))
