@@ -101,19 +101,31 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``(lang, source, term, documents, occurrences)``; the row without term counts all documents of a source."""
+def common_terms(docs: DataFrame, least_documents: int) -> DataFrame:
+    """``(lang, term, count, holders)`` of the terms in so many documents, ``holders`` being ``(source, count)``.
+
+    The row of a language without ``term`` lists all its sources. Tasks have added up their
+    counts before, so terms are dealt once and both groupings happen where they arrive.
+    """
     texts = docs.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("lang", "source", "text")))
     copies = texts.mapInArrow(_combine_copies, _COPIES).select(F.xxhash64("lang", "text").alias("place"), "*")
-    return (copies.repartition("place").sortWithinPartitions("place").mapInArrow(_count_terms, _COUNTS)
-            .groupBy("lang", "source", "term")
-            .agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences")))
+    counts = copies.repartition("place").sortWithinPartitions("place").mapInArrow(_count_terms, _COUNTS)
+    return (counts.repartition("lang", "term").groupBy("lang", "term", "source")
+            .agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("count"))
+            .groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("count"),
+                                         F.collect_list(F.struct("source", "count")).alias("holders"))
+            .where((F.col("documents") >= least_documents) | F.col("term").isNull()).drop("documents"))
 
 
-def _share(count: Column, total: str, terms: str = "terms") -> Column:
-    """Smoothed share of a term that occurs ``count`` times among ``total`` words, in parts of ``SCALE``."""
-    wide = F.lit(SCALE).cast("decimal(10,0)") * (count + 1).cast("decimal(20,0)")
-    return 1 + F.call_function("div", wide, (F.col(total) + F.nullif(F.col(terms), F.lit(0))).cast("decimal(20,0)"))
+def _share(count: Column, total: str) -> Column:
+    """Smoothed share of a term that occurs ``count`` times among ``total`` words, in parts of ``SCALE``.
+
+    Dividing in two steps keeps every product within 64 bits for counts up to 90 trillion.
+    """
+    size = F.col(total) + F.nullif(F.col("terms"), F.lit(0))
+    high, low = 100_000, SCALE // 100_000
+    first = (count + 1) * high
+    return 1 + low * F.call_function("div", first, size) + F.call_function("div", first % size * low, size)
 
 
 def _gap(p: Column, q: Column) -> Column:
@@ -121,32 +133,34 @@ def _gap(p: Column, q: Column) -> Column:
 
 
 def _pair_gaps(terms: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(lang, source, item, value)``: the gap between every ordered pair of sources of a language."""
-    none = F.lit(0).cast("long")
-    a, b = (groups.select("lang", F.col("source").alias(s), F.col("total").alias(f"total_{s}"), *more)
-            for s, more in (("a", ["terms"]), ("b", [])))
+    """``(lang, source, item, value)``: the gap between every ordered pair of sources of a language.
 
-    def gap(of_a: Column, of_b: Column) -> Column:
-        return _gap(_share(of_a, "total_a"), _share(of_b, "total_b")).cast("decimal(20,0)")
-
-    def summed(cells: DataFrame, part: Column) -> DataFrame:
-        return cells.groupBy("lang", "a", "b").agg(F.sum(F.col("n").cast("decimal(18,0)") * part).alias("part"))
-
-    pairs = a.join(b, "lang").where("a <> b")
-    nowhere = pairs.select("lang", "a", "b", (F.col("terms").cast("decimal(18,0)") * gap(none, none)).alias("part"))
+    Every pair starts with the gap of terms that neither source has, times all terms. Terms that
+    one of them has, and then those that both have, add how much their gap differs from that.
+    Sums stay below ``4 (SCALE + terms)²``: within 64 bits for up to 500 million terms.
+    """
+    none = F.lit(0).cast("long")
+    pairs = (groups.select("lang", F.col("source").alias("a"), F.col("total").alias("total_a"), "terms")
+             .join(groups.select("lang", F.col("source").alias("b"), F.col("total").alias("total_b")), "lang").where("a <> b")
+             .withColumns({"p": _share(none, "total_a"), "q": _share(none, "total_b")}).withColumn("neither", _gap(F.col("p"), F.col("q"))))
+    p, q, neither = F.col("p"), F.col("q"), F.col("neither")
     own = (terms.select("lang", F.explode("holders").alias("x")).groupBy("lang", "x.source", "x.count")
            .agg(F.count(F.lit(1)).alias("n")))
-    in_a = summed(own.withColumnRenamed("source", "a").join(pairs, ["lang", "a"]), gap(F.col("count"), none) - gap(none, none))
-    in_b = summed(own.withColumnRenamed("source", "b").join(pairs, ["lang", "b"]), gap(none, F.col("count")) - gap(none, none))
+    in_a = (own.withColumnRenamed("source", "a").join(pairs, ["lang", "a"])
+            .select("lang", "a", "b", (F.col("n") * (_gap(_share(F.col("count"), "total_a"), q) - neither)).alias("part")))
+    in_b = (own.withColumnRenamed("source", "b").join(pairs, ["lang", "b"])
+            .select("lang", "a", "b", (F.col("n") * (_gap(p, _share(F.col("count"), "total_b")) - neither)).alias("part")))
     shared = (terms.where(F.size("holders") > 1).select("lang", "holders", F.explode("holders").alias("x"))
               .select("lang", "x", F.explode("holders").alias("y")).where("x.source < y.source")
               .groupBy("lang", F.col("x.source").alias("a"), F.col("y.source").alias("b"),
                        F.col("x.count").alias("of_a"), F.col("y.count").alias("of_b")).agg(F.count(F.lit(1)).alias("n")))
-    shared = shared.union(shared.select("lang", "b", "a", "of_b", "of_a", "n"))
-    x, y = F.col("of_a"), F.col("of_b")
-    in_both = summed(shared.join(pairs, ["lang", "a", "b"]), gap(x, y) - gap(x, none) - gap(none, y) + gap(none, none))
+    both = (shared.union(shared.select("lang", "b", "a", "of_b", "of_a", "n")).join(pairs, ["lang", "a", "b"])
+            .withColumns({"u": _share(F.col("of_a"), "total_a"), "v": _share(F.col("of_b"), "total_b")}))
+    u, v = F.col("u"), F.col("v")
+    in_both = both.select("lang", "a", "b", (F.col("n") * (_gap(u, v) - _gap(u, q) - _gap(p, v) + neither)).alias("part"))
+    nowhere = pairs.select("lang", "a", "b", (F.col("terms") * neither).alias("part"))
     return (nowhere.union(in_a).union(in_b).union(in_both).groupBy("lang", F.col("a").alias("source"), F.col("b").alias("item"))
-            .agg(F.coalesce(F.sum("part"), F.lit(0)).cast("long").alias("value")))
+            .agg(F.coalesce(F.sum("part"), F.lit(0)).alias("value")))
 
 
 def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top: int = TOP_TERMS) -> DataFrame:
@@ -165,15 +179,12 @@ def compare_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top
     compared like any other; a language without common terms has gaps of 0. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    counts = term_counts(docs).checkpoint()
-    terms = (counts.where("term is not null").groupBy("lang", "term")
-             .agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("count"),
-                  F.collect_list(F.struct("source", F.col("occurrences").alias("count"))).alias("holders"))
-             .where(F.col("documents") >= least_documents).drop("documents").checkpoint())
+    counted = common_terms(docs, least_documents).checkpoint()
+    terms = counted.where("term is not null")
     langs = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("count").alias("lang_total"))
     held = terms.select("lang", "term", F.col("count").alias("lang_count"), F.explode("holders").alias("x"))
     totals = held.groupBy("lang", "x.source").agg(F.sum("x.count").alias("total"))
-    groups = (counts.where("term is null").select("lang", "source").join(langs, "lang", "left")
+    groups = (counted.where("term is null").select("lang", F.explode("holders.source").alias("source")).join(langs, "lang", "left")
               .join(totals, ["lang", "source"], "left").fillna(0).checkpoint())
 
     shares = (held.select("lang", "x.source", "term", "lang_count", "x.count").join(groups, ["lang", "source"])
