@@ -11,13 +11,15 @@ are found first (a cheap partial count) and split into time segments of their ow
    a segment width chosen so each segment holds roughly ``max_group_rows / 4`` rows or fewer.
    Their number is at most about twice total rows / ``max_group_rows``; Spark picks the join
    with them by their measured size.
-2. The window runs over ``(keys, segment)``; ordinary groups have one segment.
-3. A hot segment also gets a copy of the first ping of the next non-empty segment, which
+2. Of a hot group, pings equal in time and zone become one row with their number, combined
+   before the shuffle. So neither a busy second nor all pings without a time gather in a task.
+3. The window runs over ``(keys, segment)``; ordinary groups have one segment.
+4. A hot segment also gets a copy of the first ping of the next non-empty segment, which
    stands last in it, and a mark in front when an earlier segment exists. So the window
-   itself finds every successor, all rows are shuffled once, and the added rows go away.
+   itself finds every successor, and the added rows go away.
 
-Row numbers use the same segments: a ping's number is the count of its group's pings in
-earlier segments plus its number within the segment.
+Row numbers of hot groups use the same segments: a ping's number is the count of its group's
+pings in earlier segments plus its number within the segment. Other groups are not joined.
 """
 
 from __future__ import annotations
@@ -68,19 +70,32 @@ def hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int | DataFra
     return groups
 
 
-def _segmented(df: DataFrame, keys: Sequence[str], ts: str, groups: DataFrame) -> DataFrame:
-    x = null_safe_join(df, groups, keys, "left")
-    seg = (F.when(F.col("__width").isNull(), F.lit(0).cast("bigint"))
-           .when(F.col(ts).isNull(), F.lit(_LAST_SEGMENT).cast("bigint"))
+def _split(df: DataFrame, keys: Sequence[str], ts: str, zone: str, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(ordinary, hot)`` rows ``(keys, ts, zone)``; hot ones are distinct, with ``__seg`` and their ``__copies``."""
+    x = null_safe_join(df.select(*keys, ts, zone), groups, keys, "left")
+    seg = (F.when(F.col(ts).isNull(), F.lit(_LAST_SEGMENT).cast("bigint"))
            .otherwise(F.floor(F.col(ts) / F.col("__width")).cast("bigint")))
-    return x.withColumn("__seg", seg)
+    hot = (x.where(F.col("__width").isNotNull()).groupBy(*keys, seg.alias("__seg"), ts, zone)
+           .agg(F.count(F.lit(1)).alias("__copies")))
+    return x.where(F.col("__width").isNull()).drop("__width"), hot
+
+
+_COPIES_AT_ONCE = 100_000
+
+
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """One row per copy, numbered from 1 in ``__copy``; built in steps, so that no array grows with a busy second."""
+    step = F.lit(_COPIES_AT_ONCE).cast("bigint")
+    return (rows.withColumn("__from", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__copies"), step)))
+            .withColumn("__copy", F.explode(F.sequence(F.col("__from"), F.least(F.col("__from") + step - 1, F.col("__copies")))))
+            .drop("__from"))
 
 
 def _order(ts: str, zone: str) -> list[Column]:
     return [F.col(ts).asc_nulls_last(), F.col(zone).asc_nulls_last()]
 
 
-def _segment_edges(x: DataFrame, keys: Sequence[str], ts: str, zone: str) -> DataFrame:
+def _segment_edges(hot: DataFrame, keys: Sequence[str], ts: str, zone: str) -> DataFrame:
     """Rows that link the segments of hot groups: the next segment's first ping, and a mark in front.
 
     ``__place`` is 2 for the copied ping, which follows its segment's own rows, and 0 for the mark,
@@ -88,7 +103,7 @@ def _segment_edges(x: DataFrame, keys: Sequence[str], ts: str, zone: str) -> Dat
     """
     first = F.min(F.struct(F.col(ts).isNull().alias("tn"), F.col(ts).alias("t"),
                            F.col(zone).isNull().alias("zn"), F.col(zone).alias("z")))
-    firsts = x.where(F.col("__width").isNotNull()).groupBy(*keys, "__seg").agg(first.alias("__f"))
+    firsts = hot.groupBy(*keys, "__seg").agg(first.alias("__f"))
     by_segment = Window.partitionBy(*keys).orderBy("__seg")
     edge = F.struct(F.lit(2).alias("__place"), F.col("__f.t").alias(ts), F.col("__f.z").alias(zone))
     mark = F.struct(F.lit(0).alias("__place"), F.lit(None).cast("bigint").alias(ts), F.lit(None).cast("string").alias(zone))
@@ -101,15 +116,17 @@ def _segment_edges(x: DataFrame, keys: Sequence[str], ts: str, zone: str) -> Dat
 def attach_next(df: DataFrame, keys: Sequence[str] = ("date", "caid"), ts: str = "utc_timestamp",
                 zone: str = "zone", out_zone: str = "target", out_ts: str = "target_time",
                 max_group_rows: int | DataFrame | None = DEFAULT_MAX_GROUP_ROWS,
-                first_flag: str | None = None) -> DataFrame:
-    """Adds the zone and time of the next row of the same group in ``(ts, zone)`` order.
+                first_flag: str | None = None, all_copies: bool = True) -> DataFrame:
+    """``(keys, ts, zone)`` rows with the zone and time of the group's next row in ``(ts, zone)`` order.
 
     Both are NULL on a group's last row. Rows equal in ``(ts, zone)`` get identical
-    results whatever their stored order. ``first_flag`` names an optional boolean
+    results whatever their stored order; all but one of them are followed by themselves.
+    Those may be left out with ``all_copies=False``, which is enough to count moves. ``first_flag`` names an optional boolean
     column that is true on exactly one row of each group (its first), computed in the
     same window pass.
     """
     nxt = F.struct(F.col(ts).alias("t"), F.col(zone).alias("z"))
+    df = df.select(*keys, ts, zone)
     split = hot_groups(df, keys, max_group_rows)
     if split is None:
         w = Window.partitionBy(*keys).orderBy(*_order(ts, zone))
@@ -117,13 +134,21 @@ def attach_next(df: DataFrame, keys: Sequence[str] = ("date", "caid"), ts: str =
         if first_flag:
             out = out.withColumn(first_flag, F.row_number().over(w) == 1)
     else:
-        x = _segmented(df, keys, ts, split).withColumn("__place", F.lit(1))
-        rows = x.unionByName(_segment_edges(x, keys, ts, zone), allowMissingColumns=True)
+        rest, hot = _split(df, keys, ts, zone, split)
+        rows = (rest.withColumns({"__seg": F.lit(0).cast("bigint"), "__copies": F.lit(1).cast("bigint")}).unionByName(hot)
+                .withColumn("__place", F.lit(1))
+                .unionByName(_segment_edges(hot, keys, ts, zone), allowMissingColumns=True))
         w = Window.partitionBy(*keys, "__seg").orderBy("__place", *_order(ts, zone))
         out = rows.withColumn("__nx", F.lead(nxt).over(w))
         if first_flag:
             out = out.withColumn(first_flag, F.row_number().over(w) == 1)
-        out = out.where(F.col("__place") == 1).drop("__place", "__seg", "__width")
+        out = out.where(F.col("__place") == 1)
+        if all_copies:
+            out = _each_copy(out).withColumn("__nx", F.when(F.col("__copy") < F.col("__copies"), nxt).otherwise(F.col("__nx")))
+            if first_flag:
+                out = out.withColumn(first_flag, F.col(first_flag) & (F.col("__copy") == 1))
+            out = out.drop("__copy")
+        out = out.drop("__place", "__seg", "__copies")
     return (out.withColumn(out_zone, F.col("__nx.z"))
             .withColumn(out_ts, F.col("__nx.t"))
             .drop("__nx"))
@@ -131,38 +156,35 @@ def attach_next(df: DataFrame, keys: Sequence[str] = ("date", "caid"), ts: str =
 
 def rank_within(df: DataFrame, keys: Sequence[str], ts: str = "utc_timestamp", zone: str = "zone",
                 max_group_rows: int | DataFrame | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    """Adds ``rn_asc`` and ``rn_desc``: each row's position from both ends of its group."""
+    """``(keys, ts, zone)`` rows with ``rn_asc`` and ``rn_desc``: each one's position from both ends of its group."""
+    df = df.select(*keys, ts, zone)
     split = hot_groups(df, keys, max_group_rows)
-    if split is None:
-        w = Window.partitionBy(*keys).orderBy(*_order(ts, zone))
-        return (df.withColumn("rn_asc", F.row_number().over(w))
-                .withColumn("rn_desc", (F.count(F.lit(1)).over(Window.partitionBy(*keys)) + 1
-                                        - F.col("rn_asc")).cast("int")))
-    x = _segmented(df, keys, ts, split)
-    w = Window.partitionBy(*keys, "__seg").orderBy(*_order(ts, zone))
-    local = x.withColumn("__rn", F.row_number().over(w))
-    sizes = x.groupBy(*keys, "__seg").agg(F.count(F.lit(1)).alias("__c"))
+    rest, hot = (df, None) if split is None else _split(df, keys, ts, zone, split)
+    w = Window.partitionBy(*keys).orderBy(*_order(ts, zone))
+    ranked = (rest.withColumn("rn_asc", F.row_number().over(w))
+              .withColumn("rn_desc", (F.count(F.lit(1)).over(Window.partitionBy(*keys)) + 1 - F.col("rn_asc")).cast("int")))
+    if hot is None:
+        return ranked
+    sizes = hot.groupBy(*keys, "__seg").agg(F.sum("__copies").alias("__c"))
     before = Window.partitionBy(*keys).orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "__seg",
-                           F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
+    offsets = sizes.select(*keys, "__seg", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
                            F.sum("__c").over(Window.partitionBy(*keys)).alias("__k"))
-    out = null_safe_join(local, offsets, [*keys, "__seg"], "left")
-    return (out.withColumn("rn_asc", (F.col("__off") + F.col("__rn")).cast("int"))
-            .withColumn("rn_desc", (F.col("__k") + 1 - F.col("rn_asc")).cast("int"))
-            .drop("__seg", "__width", "__rn", "__off", "__k"))
+    earlier = Window.partitionBy(*keys, "__seg").orderBy(*_order(ts, zone)).rowsBetween(Window.unboundedPreceding, -1)
+    placed = null_safe_join(hot.withColumn("__rn", F.coalesce(F.sum("__copies").over(earlier), F.lit(0))), offsets, [*keys, "__seg"])
+    busy = (_each_copy(placed).withColumn("rn_asc", (F.col("__off") + F.col("__rn") + F.col("__copy")).cast("int"))
+            .withColumn("rn_desc", (F.col("__k") + 1 - F.col("rn_asc")).cast("int")))
+    return ranked.unionByName(busy.select(ranked.columns))
 
 
 def next_ping(pings: DataFrame, keys: Sequence[str] = ("date", "caid"), zone: str = "zone",
-              max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+              max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS, all_copies: bool = True) -> DataFrame:
     """``(date, caid, source, utc_timestamp, target, target_time)`` for every ping.
 
     ``source`` is the ping's zone; ``target`` and ``target_time`` belong to the device's
     next ping of the same partition date, NULL for its last ping. Pairs never cross
     partition dates, even for rows filed late.
     """
-    cols = [*keys, "utc_timestamp", zone]
-    hops = attach_next(pings.select(*dict.fromkeys(cols)), keys, "utc_timestamp", zone,
-                       max_group_rows=max_group_rows)
+    hops = attach_next(pings, keys, "utc_timestamp", zone, max_group_rows=max_group_rows, all_copies=all_copies)
     return hops.select(*keys, F.col(zone).alias("source"), "utc_timestamp", "target", "target_time")
 
 

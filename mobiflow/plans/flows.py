@@ -47,7 +47,7 @@ def area_pings(pings: DataFrame, keys: Sequence[str] = ("date",)) -> DataFrame:
 def moves_of(zoned: DataFrame, dwell: int, keys: Sequence[str] = ("date",),
              max_group_rows: int | None = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Moves of ``(keys, caid, utc_timestamp, zone)`` rows, sequenced per ``(keys, caid)``."""
-    hops = dwell_time(next_ping(zoned, [*keys, "caid"], "zone", max_group_rows))
+    hops = dwell_time(next_ping(zoned, [*keys, "caid"], "zone", max_group_rows, all_copies=False))
     return filter_moves(hops, dwell)
 
 
@@ -78,8 +78,8 @@ def moves_and_devices(zoned: DataFrame, dwell: int | Column, bands: Sequence[Ban
     shuffled once. ``rollup`` keeps only the first characters of each end of a move.
     ``dwell`` may be a column, for runs whose rows carry their own threshold.
     """
-    hops = attach_next(zoned.select(*keys, "caid", "utc_timestamp", "zone"), [*keys, "caid"],
-                       "utc_timestamp", "zone", max_group_rows=max_group_rows, first_flag="__first")
+    hops = attach_next(zoned, [*keys, "caid"], "utc_timestamp", "zone", max_group_rows=max_group_rows,
+                       first_flag="__first", all_copies=False)
     ts = F.col("utc_timestamp")
     is_move = (F.col("target").isNotNull() & F.col("zone").isNotNull() & (F.col("zone") != F.col("target"))
                & ((F.col("target_time") - ts) > (dwell if isinstance(dwell, Column) else F.lit(int(dwell)))))

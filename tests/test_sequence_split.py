@@ -42,6 +42,32 @@ def test_split_ranks_equal_plain_ranks(spark):
         assert r.rn_asc >= 1 and r.rn_desc >= 1
 
 
+def test_busy_second_and_pings_without_time_are_combined(spark):
+    """A device that sends 60,000 pings in one second, and as many without a time, leaves a handful of rows to order."""
+    from mobiflow.operators import sequence
+    busy = spark.range(120_000).selectExpr("'zeroed' AS caid", "if(id % 2 = 0, 3600, null) AS utc_timestamp",
+                                           "concat('0900', id % 3) AS zone", "date'2025-02-05' AS date")
+    keys = ["date", "caid"]
+    groups = sequence.hot_groups(busy, keys, 1000)
+    _, hot = sequence._split(busy, keys, "utc_timestamp", "zone", groups)
+    assert sorted((r.utc_timestamp or 0, r.zone, r["__copies"]) for r in hot.collect()) == [
+        (t, f"0900{z}", 20_000) for t in (0, 3600) for z in range(3)]
+    hops = attach_next(busy, max_group_rows=groups).groupBy("utc_timestamp", "zone", "target", "target_time").count()
+    plain = attach_next(busy, max_group_rows=None).groupBy("utc_timestamp", "zone", "target", "target_time").count()
+    assert normalise(hops.collect()) == normalise(plain.collect())
+    ranks = rank_within(busy, keys, max_group_rows=groups)
+    assert ranks.selectExpr("count(distinct rn_asc)", "min(rn_asc)", "max(rn_asc)", "min(rn_asc + rn_desc)",
+                            "max(rn_asc + rn_desc)").first() == (120_000, 1, 120_000, 120_001, 120_001)
+
+
+def test_only_hot_devices_are_joined_with_offsets(spark):
+    df = spark.createDataFrame(_rows(2), "caid string, utc_timestamp bigint, zone string") \
+        .withColumn("date", F.lit("2025-02-05").cast("date"))
+    plan = rank_within(df, ["date", "caid"], max_group_rows=8)._jdf.queryExecution().optimizedPlan().toString()
+    ordinary = plan.split("\n:- ")[1].split("\n+- ")[0]
+    assert "row_number" in ordinary and "__off" not in ordinary and "__off" in plan
+
+
 def test_split_plan_has_no_python(spark):
     df = spark.createDataFrame(_rows(1), "caid string, utc_timestamp bigint, zone string") \
         .withColumn("date", F.lit("2025-02-05").cast("date"))
