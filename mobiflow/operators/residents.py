@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mobiflow.functions.bands import parse_clock
 from mobiflow.functions.clock import local_date, second_of_day
 from mobiflow.functions.distance import great_circle_km
+from mobiflow.operators.graph import component_labels
 
 ZEROED_ID = "00000000-0000-0000-0000-000000000000"
 NIGHT = ((parse_clock("21:00:01"), parse_clock("23:59:59")), (parse_clock("00:00:01"), parse_clock("06:00:00")))
@@ -49,6 +50,32 @@ def commuting_pairs(places: DataFrame) -> DataFrame:
     return pairs.withColumn("share", F.col("devices") / F.sum("devices").over(Window.partitionBy("home")))
 
 
+def metropolitan_areas(pairs: DataFrame, least_share: float = 0.15) -> DataFrame:
+    """``(zone, attached_to, centre, residents, workers)`` from commuters ``(home, work, devices)``.
+
+    A zone is attached to the other zone where most of its residents work (ties: more workers, then
+    the smaller key) if at least ``least_share`` of them do and that zone ranks higher, by workers,
+    then by the smaller key. Others are centres. Attachments only lead up in rank, so every
+    tree of them has one centre, and its zones are found as a connected component.
+    """
+    pairs = pairs.checkpoint()
+    homes = pairs.groupBy(F.col("home").alias("zone")).agg(F.sum("devices").alias("residents"))
+    works = pairs.groupBy(F.col("work").alias("zone")).agg(F.sum("devices").alias("workers"))
+    sizes = homes.join(works, "zone", "full").fillna(0, ["residents", "workers"])
+    there = sizes.select(F.col("zone").alias("work"), F.col("workers").alias("there"))
+    main = (pairs.where("home <> work").join(there, "work").groupBy(F.col("home").alias("zone"))
+            .agg(F.min(F.struct((-F.col("devices")).alias("devices"), (-F.col("there")).alias("there"), F.col("work").alias("zone")))
+                 .alias("main")))
+    higher = (-F.col("main.there") > F.col("workers")) | ((-F.col("main.there") == F.col("workers")) & (F.col("main.zone") < F.col("zone")))
+    enough = -F.col("main.devices") >= F.lit(least_share) * F.col("residents")
+    tied = (sizes.join(main, "zone", "left")
+            .select("zone", F.when(higher & enough, F.col("main.zone")).alias("attached_to"), "residents", "workers").checkpoint())
+    areas = component_labels(tied.select(F.col("zone").alias("source"), F.col("attached_to").alias("target"))).toDF("zone", "area")
+    placed = tied.join(areas, "zone", "left").withColumn("area", F.coalesce("area", "zone"))
+    centres = placed.where("attached_to IS NULL").select("area", F.col("zone").alias("centre"))
+    return placed.join(centres, "area").select("zone", "attached_to", "centre", "residents", "workers")
+
+
 def meetings_by_home(visits: DataFrame, places: DataFrame) -> DataFrame:
     """``(home_a, home_b, meetings, pairs, rate)`` from ``(caid, utc_timestamp, cvegeo)`` visits.
 

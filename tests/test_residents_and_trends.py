@@ -2,12 +2,15 @@
 
 import math
 import os
+import random
 from collections import defaultdict
 from itertools import groupby
 
 import numpy as np
 import pytest
 
+from mobiflow.operators.residents import metropolitan_areas
+from mobiflow.operators.routes import frequent_routes
 from mobiflow.operators.stays import device_stays
 from mobiflow.plans import flow_jobs, resident_jobs, trend_jobs
 from mobiflow.sources.params import read_zone_list_csv
@@ -87,3 +90,33 @@ def test_flows_from_files_alone(spark, scratch):
             f.write(text)
         with pytest.raises(ValueError):
             flow_jobs.zone_band_flows_from_files(spark, f"{scratch}/pings", f"{scratch}/bad.csv")
+
+
+def test_frequent_routes_of_any_length_equal_counting_all_chains(spark):
+    rng, rows = random.Random(8), []
+    lines = ["abcdefg", "abcabcabc", "gfedcba", "aba"]
+    for k in range(60):
+        line = rng.choice(lines)
+        start = rng.randrange(len(line))
+        rows += [(f"2025-02-0{k % 3 + 3}", f"d{k % 25}", 20 * (k // 75) + i, zone) for i, zone in enumerate(line[start:] + rng.choice(["", "x"]), 1)]
+    rows = list({row[:3]: row for row in rows}.values())
+    paths, taken = defaultdict(dict), defaultdict(list)
+    for date, caid, stay, zone in rows:
+        paths[date, caid][stay] = zone
+    for (_, caid), zones in paths.items():
+        path = [zones[stay] for stay in sorted(zones)]
+        for a in range(len(path)):
+            for b in range(a + 3, len(path) + 1):
+                taken[">".join(path[a:b])].append(caid)
+    want = {(route, route.count(">") + 1, len(set(who)), len(who)) for route, who in taken.items() if len(set(who)) >= 4}
+    got = frequent_routes(spark.createDataFrame(rows, "date string, caid string, stay long, zone string"), 4).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want and max(r.places for r in got) >= 6
+
+
+def test_metropolitan_areas_follow_attachments_to_their_end(spark):
+    pairs = [("a", "a", 50), ("b", "a", 20), ("b", "b", 30), ("c", "b", 10), ("c", "c", 5), ("d", "a", 1), ("d", "d", 99),
+             ("e", "f", 3), ("f", "e", 3), ("g", "a", 2), ("g", "b", 2)]
+    got = metropolitan_areas(spark.createDataFrame(pairs, "home string, work string, devices long")).collect()
+    assert {r.zone: (r.attached_to, r.centre) for r in got} == {
+        "a": (None, "a"), "b": ("a", "a"), "c": ("b", "a"), "d": (None, "d"), "e": (None, "e"), "f": ("e", "e"), "g": ("a", "a")}
+    assert {r.zone: (r.residents, r.workers) for r in got if r.zone in "cg"} == {"c": (15, 5), "g": (4, 0)}

@@ -1,21 +1,25 @@
 """Stream jobs over arrival files equal the batch jobs, also across a restart."""
 
+import datetime as dt
 import os
+import random
 
+import duckdb
+import pandas as pd
 from pyspark.sql import functions as F
 
 from mobiflow.functions.bands import ENDPOINT_BANDS, FLOW_BANDS
 from mobiflow.plans import endpoint, flows
 from mobiflow.sources.pings import typed
-from mobiflow.streaming import jobs
-from tests.compare import normalise
+from mobiflow.streaming import jobs, live_moves
+from tests.compare import assert_same, normalise
 from tests.conftest import data_dir
 
 DAYS = [(2025, 2, d) for d in (3, 4, 5, 6, 7)]
 
 
-def _arrive(spark, source, days):
-    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "pings.parquet"))
+def _arrive(spark, source, days, table="sf0.001"):
+    raw = spark.read.parquet(os.path.join(data_dir(table), "pings.parquet"))
     for y, m, d in days:
         (raw.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
          .orderBy("received_at").coalesce(1).write.mode("append").parquet(source))
@@ -48,3 +52,35 @@ def test_stream_endpoint_network_and_devices_equal_batch(spark, scratch):
     dev = jobs.stream_device_count_day(spark, source, os.path.join(scratch, "d"))
     want_dev = _batch(spark, DAYS[:3]).groupBy("date").agg(F.count_distinct("caid").alias("devices"))
     assert normalise(dev.collect()) == normalise(want_dev.collect())
+
+
+def test_live_moves_are_announced_once_across_a_restart(spark, scratch):
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    _arrive(spark, source, DAYS[:2], "odd")
+    first = normalise(live_moves.stream_live_moves(spark, source, state).collect())
+    _arrive(spark, source, DAYS[2:], "odd")
+    got = live_moves.stream_live_moves(spark, source, state, files_per_trigger=2)
+    assert first and not first - normalise(got.collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW pings AS SELECT * FROM '{data_dir('odd')}/pings.parquet' WHERE month = 2 AND day BETWEEN 3 AND 7")
+    assert_same(got, con, live_moves.LIVE_MOVES_SQL)
+
+
+def test_latest_steps_equal_a_walk_in_order_of_arrival():
+    rng = random.Random(6)
+    for _ in range(60):
+        rows = [(dt.datetime(2025, 2, 3, 0, 0, rng.randrange(30)), rng.randrange(12), rng.choice(["a", "b", None])) for _ in range(40)]
+        held, got = None, []
+        parts = sorted(rows, key=lambda r: r[0])
+        cut = next((k for k in range(15, 40) if parts[k][0] != parts[k - 1][0]), 40)
+        for part in filter(None, (parts[:cut], parts[cut:])):
+            rng.shuffle(part)
+            steps = live_moves.latest_steps(pd.DataFrame(part, columns=["received_at", "utc_timestamp", "zone"]), held)
+            got += [(t, z if isinstance(z, str) else None) for t, z in zip(steps.utc_timestamp, steps.zone)][1 if held else 0:]
+            held = got[-1]
+        want, last = [], None
+        for _, time, zone in sorted(rows, key=lambda r: (r[0], r[1], r[2] is None, r[2] or "")):
+            if last is None or (time, zone is None, zone or "") > last:
+                last = (time, zone is None, zone or "")
+                want.append((time, zone))
+        assert got == want
