@@ -2,13 +2,15 @@
 
 The patterns find assignments to password-like names, access key ids and long hexadecimal
 runs. The random field tags tokens as the beginning of a secret, inside one or outside, from
-their shape, the words around them and features of the file, and finds secrets
-that no pattern describes. It learns from the patterns' own finds, with the telling words
-hidden half of the time, so that shape and context must each be enough.
-
-Only tokens with a digit, and values after a colon or equals sign, can be part of a secret.
-All other words are outside by definition, which cuts the chain: decoding the runs between
-them separately gives exactly the best path of the whole text.
+their shape, the words around them and features of the file, and finds secrets that no pattern
+describes. It learns from the corpus' own texts, in which the patterns' finds are known and
+credentials of many other shapes are planted (:mod:`mobiflow.llm.secret_lessons`), with the
+telling words hidden half of the time, so that shape and context must each be enough.
+
+Tokens with a digit or a capital inside, values after a colon or equals sign, and the words that
+follow a telling one such as "password" can be part of a secret. All others are outside by
+definition, which cuts the chain: decoding the runs between them separately gives exactly the
+best path of the whole text.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobiflow.llm.secret_lessons import plant
 from mobiflow.llm.text import map_columns
 
 #: A span is ``(kind, start, end)`` in characters, end exclusive; kinds in order of precedence.
@@ -36,9 +39,16 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 FEATURES = 1 << 12
 OUTSIDE, BEGIN, INSIDE = range(3)
-_HINT = re.compile(r"[0-9:=]")
+#: Words that announce a secret.
+_TELLING = r"pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|bearer|key|login|contraseña|passwort"
+#: A telling word opens so many tokens behind it.
+_TOLD = 3
+_HINT = re.compile(rf"[0-9:=]|(?<=[a-z])[A-Z]|(?<![a-z])(?:{_TELLING})(?![a-z])|(?<![A-Z])(?:{_TELLING.upper()})(?![A-Z])")
+_TELL = re.compile(rf"(?<![^\W\d_])(?:{_TELLING})(?![^\W\d_])", re.I)
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.-]*")
 _VALUE = re.compile(r"\x20{0,2}[\"']?(?=[A-Za-z0-9+/_.-]{6})")
+_NEXT = re.compile(r"[^A-Za-z0-9+/_.\n-]{1,4}([A-Za-z0-9+/_.-]+)")
+_CONSONANTS = re.compile(r"[b-df-hj-np-tv-xz]+", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 _IN_TOKEN = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.-")
 
@@ -52,24 +62,28 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def open_tokens(text: str) -> Iterator[tuple[int, int]]:
-    """The tokens that may belong to a secret: those with a digit, and values after ``:`` or ``=``."""
+    """The tokens that may belong to a secret, in order."""
     done, hint = 0, _HINT.search(text)
     while hint:
-        at = hint.start()
-        if text[at] in ":=":
-            value = _VALUE.match(text, at + 1)
+        start = hint.start()
+        if hint[0] in ":=":
+            value = _VALUE.match(text, start + 1)
             if not value:
-                hint = _HINT.search(text, at + 1)
+                hint = _HINT.search(text, start + 1)
                 continue
             start = value.end()
-        else:
-            start = at
-            while start > done and text[start - 1] in _IN_TOKEN:
-                start -= 1
-        end = _TOKEN.match(text, start).end()
-        yield start, end
-        done = end
-        hint = _HINT.search(text, end)
+        while start > done and text[start - 1] in _IN_TOKEN:
+            start -= 1
+        done = _TOKEN.match(text, start).end()
+        yield start, done
+        if len(hint[0]) > 1:
+            for _ in range(_TOLD):
+                following = _NEXT.match(text, done)
+                if not following:
+                    break
+                yield following.span(1)
+                done = following.end()
+        hint = _HINT.search(text, done)
 
 
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -92,11 +106,12 @@ def _features(text: str, start: int, end: int, file: str, hide_words: bool = Fal
     variety = min(9, len(set(token)) // 3)
     names = ["bias", f"size {size}", f"variety {variety} {size}", f"kinds {''.join(sorted(set(shape)))} {size}",
              f"shape {shape if len(shape) < 8 else 'mixed'}", f"switches {min(9, len(shape) // 2)}",
+             f"consonants {min(7, max(map(len, _CONSONANTS.findall(token)), default=0))} {size}",
              f"before {text[max(0, start - 1):start]}", f"after {text[end:end + 1]}", f"{file} {size}"]
     if not hide_words:
         before = _WORD.findall(text[max(0, start - 30):start].lower())
         after = _WORD.search(text, end, end + 30)
-        names += [f"word {before[-1] if before else ''}", f"next {after[0].lower() if after else ''}"]
+        names += [f"told {bool(_TELL.search(text, max(0, start - 30), start))}", f"word {before[-1] if before else ''}", f"next {after[0].lower() if after else ''}"]
     return [zlib.crc32(name.encode("utf-8", "replace")) % FEATURES for name in names]
 
 
@@ -139,6 +154,7 @@ class SecretTagger:
                     more.append(("other", start, end))
                 elif tag == INSIDE and more:
                     more[-1] = ("other", more[-1][1], end)
+        more = [(kind, start, start + len(text[start:end].rstrip(".-"))) for kind, start, end in more]
         place = 0
         kept = []
         reach = np.maximum.accumulate([end for _, _, end in known]) if known else []
@@ -155,7 +171,8 @@ def train_tagger(texts: list[str], epochs: int = 4, rate: float = 0.3, penalty:
     rng = np.random.default_rng(seed)
     runs = []
     for text in texts:
-        known, file = pattern_spans(text), _file_feature(text)
+        text, planted = plant(text, rng)
+        known, file = pattern_spans(text) + planted, _file_feature(text)
         for run in _runs(text):
             tags, owner = [], None
             for start, end in run:
@@ -196,7 +213,7 @@ def train_tagger(texts: list[str], epochs: int = 4, rate: float = 0.3, penalty:
     return SecretTagger(emissions, transitions)
 
 
-def fit_tagger(docs: DataFrame, sample: int = 3000, seed: int = 11) -> SecretTagger:
+def fit_tagger(docs: DataFrame, sample: int = 1200, seed: int = 11) -> SecretTagger:
     """Trains on about ``sample`` documents, chosen by a hash of the id; only their texts reach the driver."""
     docs = docs.select("doc_id", "text").where("text is not null")
     share = min(1.0, sample / max(1, docs.select("doc_id").count()))
