@@ -21,8 +21,15 @@ COPY_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters and those whose language the model can't tell."""
-    found = language_id.identify_languages(docs, language_id.fit_language_model(docs))
+    """Drops documents without letters and those whose language the model can't tell.
+
+    The model learns from the ``lang`` of the documents themselves. Where none has one, no language
+    can be told, so all documents stay.
+    """
+    model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs
+    found = language_id.identify_languages(docs, model)
     unclear = found.where((F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < LEAST_CERTAINTY))
     return docs.join(unclear, "doc_id", "left_anti")
 
