@@ -60,15 +60,22 @@ def suffix_rules(spark: SparkSession) -> DataFrame:
 def with_domains(hosts: DataFrame) -> DataFrame:
     """Adds the public ``suffix`` and the registered ``domain``, one label more, to distinct hosts.
 
-    The longest rule decides, exceptions first; without one the suffix is the last label.
+    The longest rule decides, exceptions first; without one the suffix is the last label. A user
+    name, a port and a final dot don't count. An IP address is its own domain and suffix.
     """
-    tails = F.transform(F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(6))),
-                        lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
+    hosts = hosts.withColumn("name", F.regexp_replace("host", r"^.*@|:\d*$|\.+(:\d*)?$", ""))
+    address = F.col("name").rlike(r"^(\d{1,3}(\.\d{1,3}){3}|\[.*\])$")
+    tails = F.transform(F.sequence(F.lit(1), F.least(F.size(F.split("name", r"\.")), F.lit(6))),
+                        lambda n: F.call_function("substring_index", F.col("name"), F.lit("."), -n))
     fits = (hosts.select("host", F.explode(tails).alias("tail")).join(F.broadcast(suffix_rules(hosts.sparkSession)), "tail")
             .groupBy("host").agg(F.max(F.struct("exception", "labels"))["labels"].cast("int").alias("labels")))
     labels = F.coalesce("labels", F.lit(1))
-    return (hosts.join(fits, "host", "left").withColumn("suffix", F.call_function("substring_index", F.col("host"), F.lit("."), -labels))
-            .withColumn("domain", F.call_function("substring_index", F.col("host"), F.lit("."), -(labels + 1))).drop("labels"))
+
+    def ending(size: Column) -> Column:
+        return F.when(address, F.col("name")).otherwise(F.call_function("substring_index", F.col("name"), F.lit("."), -size))
+
+    return (hosts.join(fits, "host", "left").withColumns({"suffix": ending(labels), "domain": ending(labels + 1)})
+            .drop("labels", "name"))
 
 
 def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.645) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The mix has as many words as the corpus. Sources share it by weight, but none gives more
 than ``max_repeats`` times its words; what it cannot give is shared by the others. The
-mix is made of equal blocks of ``block_words`` words. Sainte-Laguë apportionment (seats go
+mix is made of equal blocks of up to ``block_words`` words, small enough for the smallest source. Sainte-Laguë apportionment (seats go
 to the highest quotients votes / 1, votes / 3, votes / 5, ...) turns the targets into whole
 blocks per source, and each source's blocks into whole blocks per shard. Inside a shard
 documents stand in a seeded order, and its blocks are taken from the start, going round
@@ -81,15 +81,18 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float], max_repeats: int = 3
     ensure_checkpoint_dir(docs.sparkSession)
     sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
                         .alias("size")).checkpoint()
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(Window.partitionBy(F.lit(0)))
+    # A source's share is off by about half a block, so the smallest gets at least sixteen.
+    block = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(smallest / 16))).cast("long")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs")),
-                             weights, max_repeats)
-    blocks = apportion(targets.select(F.lit(0).alias("mix"), "source", F.col("target").alias("votes"), "source_size"),
-                       ["mix"], ["source"], F.ceil(F.col("total") / block_words).cast("long"))
+                             weights, max_repeats).withColumn("block", F.coalesce(block, F.lit(1).cast("long")))
+    blocks = apportion(targets.select(F.lit(0).alias("mix"), "source", F.col("target").alias("votes"), "block"),
+                       ["mix"], ["source"], F.ceil(F.col("total") / F.col("block")).cast("long"))
     quotas = (targets.alias("t").join(blocks.alias("b"), F.col("t.source").eqNullSafe(F.col("b.source")))
               .select("t.*", "seats", F.ceil(F.col("n_docs") / shard_docs).cast("long").alias("shards")).checkpoint())
 
     placed = (sizes.alias("d").join(quotas.alias("q"), F.col("d.source").eqNullSafe(F.col("q.source")))
-              .select("d.*", "source_size", "target", "seats", "shards",
+              .select("d.*", "source_size", "target", "seats", "shards", "block",
                       F.xxhash64(F.lit(seed), "doc_id", "size").alias("rank"))
               .withColumn("shard", F.pmod("rank", "shards")))
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("votes"), F.first("seats").alias("source_seats"))
@@ -102,9 +105,9 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float], max_repeats: int = 3
     rest = words - rounds * total
     return (placed.alias("d").join(shares.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))
                                    & (F.col("d.shard") == F.col("s.shard")))
-            .select("d.doc_id", "d.source", "size", "source_size", "target", F.col("s.seats").alias("blocks"),
+            .select("d.doc_id", "d.source", "size", "source_size", "target", "block", F.col("s.seats").alias("blocks"),
                     end.alias("end"), F.sum("size").over(inside).alias("shard_size"))
-            .withColumn("words", F.least(F.col("blocks") * block_words, total * max_repeats))
+            .withColumn("words", F.least(F.col("blocks") * F.col("block"), total * max_repeats))
             .select("doc_id", "source", "size", "source_size", "target",
                     (rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("end"), rest) - F.col("end") + F.col("size")))
                     .cast("long").alias("taken")))

@@ -270,3 +270,19 @@ def test_mixture(spark, odd, nothing):
     mixed = mixture.mixed_documents(_docs(spark, rows), (5, 2, 1), shard_docs=40).toPandas()
     assert mixed.taken.sum() == plan.taken.sum() and (mixed.text.str.split().str.len() == mixed.taken).all()
     assert mixture.plan_mixture(odd, (5, 2, 1)).count() == odd.count() and mixture.plan_mixture(nothing, (5,)).count() == 0
+
+
+def test_ports_users_and_addresses_are_no_part_of_a_domain(spark):
+    hosts = {"example.com:8080": ("com", "example.com"), "example.com.": ("com", "example.com"), "me:pw@a.example.com:80": ("com", "example.com"),
+             "example.com.:443": ("com", "example.com"), "10.0.1.5": ("10.0.1.5", "10.0.1.5"), "192.168.1.5:80": ("192.168.1.5", "192.168.1.5"),
+             "[2001:db8::1]:80": ("[2001:db8::1]", "[2001:db8::1]"), "": ("", "")}
+    found = host_reputation.with_domains(spark.createDataFrame([(h,) for h in hosts], "host string")).collect()
+    assert {row.host: (row.suffix, row.domain) for row in found} == hosts
+
+
+def test_small_sources_come_near_their_targets(spark):
+    rows = [(k, _text(k, 400), "big") for k in range(30)] + [(100 + k, _text(k, 7), "small") for k in range(3)] + [(200, _text(9, 5), "tiny")]
+    plan = mixture.plan_mixture(_docs(spark, rows), (5, 2, 1)).toPandas()
+    for _, part in plan.groupby("source"):
+        assert abs(part.taken.sum() - part.target.iloc[0]) <= 1 + part.target.iloc[0] / 16
+    assert (plan.taken <= 3 * plan["size"]).all()
