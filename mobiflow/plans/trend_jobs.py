@@ -12,8 +12,10 @@ from mobiflow.operators.counts import device_count, per_million, skip_empty_days
 from mobiflow.operators.endpoints import observed_zones, zero_fill, zone_pairs
 from mobiflow.operators.filters import assign_band, with_municipality
 from mobiflow.operators.gravity import expected_moves, fit_gravity_model
+from mobiflow.operators.reach import earliest_arrivals
+from mobiflow.operators.residents import ZEROED_ID
 from mobiflow.plans import flows, standard
-from mobiflow.plans.flow_jobs import COUNT_MOVES_SQL_BODY
+from mobiflow.plans.flow_jobs import COUNT_MOVES_SQL_BODY, FILTER_MOVES_SQL
 from mobiflow.plans.sql import in_band
 from mobiflow.session import ensure_checkpoint_dir, run_dir
 from mobiflow.sources.feed import Feed
@@ -134,6 +136,30 @@ def gravity_model_flows_job(spark: SparkSession, root: str, dwell: int = standar
     return pairs.select("source", "target", "km", "moves", expected_moves(beta).alias("expected"))
 
 
+def spread_arrival_times_job(spark: SparkSession, root: str, dwell: int = standard.DWELL) -> DataFrame:
+    """When something that travellers carry, such as an infection, could first get from each municipality to every other.
+
+    It needs a chain of moves, each leaving no earlier than the last one arrived, by any devices.
+    """
+    pings = Feed(spark, root).pings().where(F.col("caid") != ZEROED_ID)
+    moves = flows.moves_of(flows.municipality_pings(pings), dwell)
+    return earliest_arrivals(moves.select("source", "target", F.col("utc_timestamp").alias("departed"),
+                                          F.col("target_time").alias("arrived")))
+
+
+SPREAD_ARRIVAL_TIMES_SQL = f"""
+WITH RECURSIVE moves AS MATERIALIZED (
+  SELECT DISTINCT source, target, utc_timestamp AS departed, target_time AS arrived FROM ({FILTER_MOVES_SQL})
+  WHERE caid <> '00000000-0000-0000-0000-000000000000'
+),
+chains AS (
+  SELECT source AS origin, target AS zone, min(arrived) AS arrived FROM moves GROUP BY source, target
+  UNION
+  SELECT origin, m.target, min(m.arrived) FROM chains c JOIN moves m ON m.source = c.zone AND m.departed >= c.arrived
+  GROUP BY origin, m.target
+)
+SELECT origin, zone, min(arrived) AS arrived FROM chains WHERE origin <> zone GROUP BY origin, zone"""
+
 MUNICIPALITY_FLOW_MATRIX_BY_WEEK_SQL = f"""WITH {COUNT_MOVES_SQL_BODY},
 t AS (
   SELECT CAST(date_trunc('week', date) AS DATE) AS week_start, count(DISTINCT date) AS days, count(DISTINCT caid) AS devices

@@ -9,6 +9,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from mobiflow.operators.reach import earliest_arrivals
 from mobiflow.operators.residents import metropolitan_areas
 from mobiflow.operators.routes import frequent_routes
 from mobiflow.operators.stays import device_stays
@@ -120,3 +121,22 @@ def test_metropolitan_areas_follow_attachments_to_their_end(spark):
     assert {r.zone: (r.attached_to, r.centre) for r in got} == {
         "a": (None, "a"), "b": ("a", "a"), "c": ("b", "a"), "d": (None, "d"), "e": (None, "e"), "f": ("e", "e"), "g": ("a", "a")}
     assert {r.zone: (r.residents, r.workers) for r in got if r.zone in "cg"} == {"c": (15, 5), "g": (4, 0)}
+
+
+def test_earliest_arrivals_equal_a_walk_through_the_moves_in_time_order(spark):
+    rng, moves = random.Random(12), []
+    for _ in range(400):
+        a, b = rng.sample("abcdefghij", 2)
+        departed = rng.choice([rng.randrange(-90_000, 400_000), 3600 * rng.randrange(100), 86_400 * rng.randrange(4)])
+        moves.append((a, b, departed, departed + rng.choice([301, 3600, 7000, 90_000])))
+    moves += [("y", "z", 5, 400), ("x", "y", 0, 5), ("z", "x", 399, 900)]
+    want = {}
+    for origin in {move[0] for move in moves}:
+        reached = {origin: -math.inf}
+        for a, b, departed, arrived in sorted(moves, key=lambda move: move[2]):
+            if reached.get(a, math.inf) <= departed:
+                reached[b] = min(reached.get(b, math.inf), arrived)
+        want |= {(origin, zone): at for zone, at in reached.items() if zone != origin}
+    got = earliest_arrivals(spark.createDataFrame(moves, "source string, target string, departed long, arrived long")).collect()
+    assert len(got) == len(want) and {(r.origin, r.zone): r.arrived for r in got} == want
+    assert want["x", "z"] == 400 and ("z", "y") not in want
