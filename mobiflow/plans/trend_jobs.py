@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from mobiflow.operators.counts import device_count, per_million, skip_empty_days
 from mobiflow.operators.endpoints import observed_zones, zero_fill, zone_pairs
 from mobiflow.operators.filters import assign_band, with_municipality
 from mobiflow.operators.gravity import expected_moves, fit_gravity_model
+from mobiflow.operators.levels import level_periods
 from mobiflow.operators.reach import earliest_arrivals
 from mobiflow.operators.residents import ZEROED_ID
 from mobiflow.plans import flows, standard
@@ -136,6 +139,29 @@ def gravity_model_flows_job(spark: SparkSession, root: str, dwell: int = standar
     return pairs.select("source", "target", "km", "moves", expected_moves(beta).alias("expected"))
 
 
+def mobility_level_periods_job(spark: SparkSession, root: str, dwell: int = standard.DWELL, tz: str = standard.TZ) -> DataFrame:
+    """When each municipality's outgoing moves per million devices changed to a new lasting level.
+
+    A date without moves counts as 0, one without devices is left out. A municipality's series has one
+    value per date of the feed, so one task divides it however many pings there are.
+    """
+    feed = Feed(spark, root)
+    counts, devices = flows.moves_and_devices(flows.municipality_pings(feed.pings()), dwell, feed.band_set(standard.FLOW_BAND_SET), tz)
+    # One row per date of the feed.
+    dates = sorted(row.date for row in skip_empty_days(devices).select("date").collect())
+    leaving = per_million(counts.groupBy("date", "source").agg(F.sum("n").alias("n")), devices)
+
+    def divide(series: pd.DataFrame) -> pd.DataFrame:
+        values = series.set_index("date").w.reindex(dates, fill_value=0.0).to_numpy()
+        begins = np.append(level_periods(values), len(values))
+        return pd.DataFrame([(series.source.iloc[0], k + 1, dates[a], dates[b - 1], b - a, values[a:b].mean())
+                             for k, (a, b) in enumerate(zip(begins, begins[1:]))],
+                            columns=["zone", "period", "date_from", "date_to", "dates", "w_mean"])
+
+    return leaving.select("date", "source", "w").groupBy("source").applyInPandas(
+        divide, "zone string, period bigint, date_from date, date_to date, dates bigint, w_mean double")
+
+
 def spread_arrival_times_job(spark: SparkSession, root: str, dwell: int = standard.DWELL) -> DataFrame:
     """When something that travellers carry, such as an infection, could first get from each municipality to every other.
 

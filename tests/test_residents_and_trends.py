@@ -9,6 +9,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from mobiflow.operators.levels import level_periods
 from mobiflow.operators.reach import earliest_arrivals
 from mobiflow.operators.residents import metropolitan_areas
 from mobiflow.operators.routes import frequent_routes
@@ -140,3 +141,41 @@ def test_earliest_arrivals_equal_a_walk_through_the_moves_in_time_order(spark):
     got = earliest_arrivals(spark.createDataFrame(moves, "source string, target string, departed long, arrived long")).collect()
     assert len(got) == len(want) and {(r.origin, r.zone): r.arrived for r in got} == want
     assert want["x", "z"] == 400 and ("z", "y") not in want
+
+
+def _cheapest_division(values, least=7):
+    """Tries every division; ties as documented."""
+    n, v = len(values), np.var(values, ddof=1) if len(values) > 1 else 0.0
+
+    def divisions(start):
+        yield [start]
+        for cut in range(start + least, n - least + 1):
+            for rest in divisions(cut):
+                yield [start, *rest]
+
+    costs = [(sum(((values[a:b] - values[a:b].mean()) ** 2).sum() + 2 * v * math.log(n) for a, b in zip(d, [*d[1:], n])), d)
+             for d in divisions(0)] if n >= 2 * least else [(0.0, [0])]
+    low = min(cost for cost, _ in costs)
+    return min((len(d), d) for cost, d in costs if cost <= low + 1e-9 * abs(low))[1]
+
+
+def test_level_periods_are_the_cheapest_division():
+    rng = np.random.default_rng(4)
+    for k in range(60):
+        n = int(rng.integers(1, 34))
+        values = rng.normal(0, 1, n) + np.repeat(rng.normal(0, 4, 5), 7)[:n] * (k % 3 > 0)
+        assert level_periods(values) == _cheapest_division(values)
+    assert level_periods(np.ones(30)) == [0]
+    assert level_periods(np.repeat([0.0, 5.0, 0.0], 10)) == [0, 10, 20]
+
+
+def test_mobility_levels_hold_every_date_once(spark):
+    root = data_dir("odd")
+    rows = trend_jobs.mobility_level_periods_job(spark, root).collect()
+    means = duck(root).sql(f"""SELECT source, sum(w) FROM ({flow_jobs.MUNICIPALITY_BAND_FLOWS_SQL}) GROUP BY source""").fetchall()
+    dates = duck(root).sql("SELECT count(DISTINCT (year, month, day)) FROM pings WHERE caid IS NOT NULL").fetchall()[0][0]
+    totals, held = defaultdict(float), defaultdict(int)
+    for row in rows:
+        totals[row.zone] += row.w_mean * row.dates
+        held[row.zone] += row.dates
+    assert dict(totals) == pytest.approx(dict(means)) and set(held.values()) == {dates}
