@@ -156,6 +156,15 @@ def test_forecast_is_the_same_weekday_mean(spark):
     assert dates
 
 
+def test_a_range_of_centuries_covers_the_days_of_the_feed(spark):
+    valid = spark.createDataFrame([(1, "0001-01-01", "9999-12-31"), (2, "2025-02-04", "2025-02-03"), (3, "2025-02-04", "2025-02-04")],
+                                  "request_id long, d_start string, d_end string").selectExpr(
+        "request_id", "cast(d_start as date) d_start", "cast(d_end as date) d_end")
+    days = spark.createDataFrame([(f"2025-02-0{k}",) for k in range(3, 8)], "date string").selectExpr("cast(date as date) date")
+    got = request_jobs._request_dates(valid, days).groupBy("request_id").count().collect()
+    assert {row[0]: row[1] for row in got} == {1: 5, 3: 1}
+
+
 def test_endpoint_requests_repeat_the_range_network(spark):
     from mobiflow.plans import endpoint_jobs
     root = data_dir("sf0.001")
