@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame. :func:`run` writes every
 stage's result as Parquet and reads it back as the next stage's documents, so a lost executor
 costs at most one stage's work. All stages but the last keep the columns of ``documents``.
+
+Rows with a NULL, empty or blank text have no language, so the first stage drops them if any document
+is labelled; where they stay, later stages keep them and the mix, made of words, leaves them out.
+Repeated rows are dropped or kept together, as decisions go by ``doc_id``. An empty table gives an
+empty mix.
 """
 
 from __future__ import annotations
