@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of one folder, with production parameters.
 
-Every function takes ``(spark, folder)``; the folder holds ``documents``, ``labels``, ``pages``,
-``benchmark`` and ``conversations`` as ``<name>.parquet``.
+Functions that take ``(spark, folder)`` read ``documents``, ``labels``, ``pages`` and ``benchmark``
+from ``<name>.parquet`` in that folder.
 """
 
 from __future__ import annotations
