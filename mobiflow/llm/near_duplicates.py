@@ -13,12 +13,14 @@ similarity of at least ``percent``; linked documents form groups. The steps:
    *exclusive* shingles bound the similarity to any partner from above, which rules out
    most members of a large family of edited copies without looking at pairs.
 4. In each band bucket every member is compared with one hub, the member with the fewest
-   exclusive shingles. Only members of one bucket that are still in different groups
-   are compared with each other afterwards, if odd sketches of their whole sets, which
-   bound the difference from below, leave room for a link. So a bucket of m
-   copies costs about m comparisons instead of m squared, and no link between groups is
-   lost.
-5. Every comparison passes the sketch estimate first and is then confirmed on full sets.
+   exclusive shingles. So a bucket of m copies costs about m comparisons instead of m squared.
+5. Members of one bucket that are still in different groups are compared with each other
+   afterwards, if they share one of their rarest shingles. Two linked sets share so many that
+   some lie among the rarest of both, so no link is lost, while forms that only have their
+   boilerplate in common never meet. Members of a shingle's largest group are only compared
+   with those outside it. Odd sketches of the whole sets, which bound the difference from
+   below, must leave room for a link.
+6. Every comparison passes the sketch estimate first and is then confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -43,6 +45,9 @@ MISSED = 3e-7
 SKETCH_BITS = 512
 #: Bits of the odd sketch over a whole set; every set bit of an XOR is at least one shingle that only one side has.
 SET_BITS = 2048
+#: Cells in which shingles are counted to tell rare ones from common ones. Shingles that share a cell look
+#: more common than they are, which costs comparisons but no links.
+CELLS = 2**18
 #: Samples in a sketch.
 _SAMPLES = BANDS * ROWS
 
@@ -125,6 +130,31 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
                        "id bigint, shingles array<bigint>, parity array<bigint>")
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``(id, shingle)``: the rarest shingles of each set, as many as hold one of every linked set's.
+
+    A set of n shingles shares at least ``percent`` of them with a linked one. In an order that is the
+    same for all sets, the first shingle that both hold has the other shared ones behind it, so it is
+    among the first n - shared + 1 of either. Shingles that are alone in their cell have no second holder.
+    """
+    counted = (sets.select(F.explode("shingles").alias("shingle"))
+               .groupBy(F.pmod("shingle", F.lit(CELLS)).alias("cell")).agg(F.count(F.lit(1)).alias("holders")).toPandas())
+    holders = np.zeros(CELLS, np.int64)
+    holders[counted["cell"]] = counted["holders"]
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        rare = []
+        for held in batch.column(1):
+            held = held.values.to_numpy()
+            common = holders[held % CELLS]
+            first = np.lexsort((held, common))[:len(held) + 1 + -percent * len(held) // 100]
+            rare.append(held[first[common[first] > 1]])
+        return [batch.column(0), pa.array(rare, pa.list_(pa.int64()))]
+
+    return (map_columns(sets.select("id", "shingles"), compute, "id bigint, rare array<bigint>")
+            .select("id", F.explode("rare").alias("shingle")))
+
+
 def sketch_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity estimated from two odd sketches."""
     flips = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
@@ -205,11 +235,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
              .withColumn("component", F.coalesce("component", "id")))
     split = (open_.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band"))
-    open_ = open_.join(split, "band", "left_semi").join(sets.select("id", "parity"), "id").checkpoint()
-    rest = (open_.alias("m").join(open_.alias("h"), "band")
-            .where((F.col("m.component") < F.col("h.component")) & _possible(percent, "m", "h")
-                   & _close(percent, "m", "h"))
+    open_ = (open_.join(split, "band", "left_semi").select("id", "n", "exclusive", "component").distinct()
+             .join(sets.select("id", "parity"), "id").checkpoint())
+    rare = (_rare_shingles(sets.join(open_, "id", "left_semi"), percent)
+            .join(open_.select("id", "n", "exclusive", "component"), "id").checkpoint())
+    largest = (rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members"))
+               .groupBy("shingle").agg(F.max(F.struct("members", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
+               .where("groups > 1").select("shingle", F.col("top.component").alias("main")))
+    rare = rare.join(largest, "shingle")
+    rest = (rare.where("component <> main").alias("m").join(rare.alias("h"), "shingle")
+            .where((F.col("m.component") != F.col("h.component")) & _possible(percent, "m", "h")
+                   & ((F.col("h.component") == F.col("h.main")) | (F.col("m.id") < F.col("h.id"))))
             .select(F.col("m.id").alias("a"), F.col("h.id").alias("b")).distinct())
+    rest = (rest.join(open_.alias("m"), F.col("a") == F.col("m.id")).join(open_.alias("h"), F.col("b") == F.col("h.id"))
+            .where(_close(percent, "m", "h")).select("a", "b"))
     more = _confirmed(rest, profiles, sets, percent)
     joined = component_labels(more.union(groups.select("id", "component")).toDF("source", "target"))
 

@@ -70,6 +70,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(_shingles(texts[r.doc_id])) for r in got)
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_copies_are_found_among_forms_with_the_same_boilerplate(spark, percent):
+    rng, form, texts = random.Random(7), [f"term{k}" for k in range(150)], {}
+    for owner in range(60):
+        filled = list(form)
+        for place in range(4, 150, 25):
+            filled[place] = f"value{rng.randrange(12)}"
+        for version in range(3):
+            texts[owner * 3 + version] = " ".join(filled)
+            filled[rng.randrange(150)] = f"typo{rng.randrange(5)}"
+    got = near_duplicates.near_duplicates(_docs(spark, [(i, t, "a") for i, t in texts.items()]), percent).collect()
+    groups = {r.doc_id: r.component_id for r in got}
+    assert groups == _groups(texts, percent) and 1 < len(set(groups.values())) < len(texts)
+
+
 def test_pipeline_keeps_one_of_copies_from_80_percent_on(spark):
     texts = {}
     for family in range(20):
