@@ -76,13 +76,16 @@ def moves_and_devices(zoned: DataFrame, dwell: int | Column, bands: Sequence[Ban
     one aggregate: each row contributes its move (if it starts one) and, if it is its
     device's first row of the day, a device marker, so the pings are scanned and
     shuffled once. ``rollup`` keeps only the first characters of each end of a move.
-    ``dwell`` may be a column, for runs whose rows carry their own threshold.
+    ``dwell`` may be an array column that is constant per key, for runs that need several
+    thresholds: ``counts`` then has a column ``dwell`` and counts a move under each one that
+    its gap exceeds.
     """
     hops = attach_next(zoned, [*keys, "caid"], "utc_timestamp", "zone", max_group_rows=max_group_rows,
                        first_flag="__first", all_copies=False)
     ts = F.col("utc_timestamp")
+    several, gap = isinstance(dwell, Column), F.col("target_time") - ts
     is_move = (F.col("target").isNotNull() & F.col("zone").isNotNull() & (F.col("zone") != F.col("target"))
-               & ((F.col("target_time") - ts) > (dwell if isinstance(dwell, Column) else F.lit(int(dwell)))))
+               & (gap > (F.array_min(dwell) if several else F.lit(int(dwell)))))
     src, dst = F.col("zone"), F.col("target")
     if rollup is not None:
         src, dst = F.substring(src, 1, rollup), F.substring(dst, 1, rollup)
@@ -102,14 +105,18 @@ def moves_and_devices(zoned: DataFrame, dwell: int | Column, bands: Sequence[Ban
         same_day = local_date(ts, tz) == F.col("date")
         label = F.when(same_day, band_label(second_of_day(ts, tz), bands))
         moves = F.array(F.when(is_move & label.isNotNull(), entry(label)))
+    if several:
+        entry_type = "struct<band:string,source:string,target:string,dwell:bigint>"
+        moves = F.flatten(F.transform(F.filter(dwell, lambda least: gap > least), lambda least: F.transform(
+            F.filter(moves, lambda e: e.isNotNull()), lambda e: e.withField("dwell", least.cast("bigint")))))
+    blank = [F.lit(None).cast("string").alias(name) for name in ("band", "source", "target")]
     marker = F.when(F.col("__first") & F.col("caid").isNotNull(),
-                    F.struct(F.lit(None).cast("string").alias("band"), F.lit(None).cast("string").alias("source"),
-                             F.lit(None).cast("string").alias("target")))
+                    F.struct(*blank, *([F.lit(None).cast("bigint").alias("dwell")] if several else [])))
     entries = F.filter(F.concat(moves.cast(f"array<{entry_type}>"), F.array(marker).cast(f"array<{entry_type}>")),
                        lambda e: e.isNotNull())
     counted = (hops.select(*keys, F.explode(entries).alias("__e"))
                .groupBy(*keys, F.col("__e.band").alias("band"), F.col("__e.source").alias("source"),
-                        F.col("__e.target").alias("target"))
+                        F.col("__e.target").alias("target"), *([F.col("__e.dwell").alias("dwell")] if several else []))
                .agg(F.count(F.lit(1)).alias("n"),
                     # Marker rows are told apart by an aggregate output, not by a grouping
                     # column: a filter on a grouping column would be pushed below the

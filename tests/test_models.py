@@ -7,9 +7,11 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from mobiflow.functions.bands import FLOW_BANDS
 from mobiflow.operators.graph import connected_components, weighted_pagerank
 from mobiflow.operators.matrix import leading_singular_values
-from mobiflow.plans import feed_jobs, flow_jobs, request_jobs
+from mobiflow.plans import feed_jobs, flow_jobs, flows, request_jobs
+from mobiflow.sources.feed import Feed
 from tests.compare import normalise
 from tests.conftest import data_dir
 
@@ -106,6 +108,19 @@ def test_band_request_equals_single_launch(spark):
     assert normalise(mine.collect()) == normalise(one.select(mine.columns).collect())
 
 
+def test_one_sequencing_counts_moves_for_several_dwells(spark):
+    pings, bands = Feed(spark, data_dir("sf0.001")).pings(), FLOW_BANDS
+    dwells = F.array(F.lit(0), F.lit(300), F.lit(3600))
+    rows = flows.municipality_pings(pings.withColumn("dwells", dwells), ["dwells", "date"])
+    counts, devices = flows.moves_and_devices(rows, F.col("dwells"), bands, keys=["dwells", "date"])
+    together = counts.drop("dwells").collect()
+    for dwell in (0, 300, 3600):
+        alone, same_devices = flows.moves_and_devices(flows.municipality_pings(pings), dwell, bands)
+        mine = [tuple(r[c] for c in alone.columns) for r in together if r.dwell == dwell]
+        assert mine and sorted(mine) == sorted(map(tuple, alone.collect()))
+    assert normalise(devices.drop("dwells").collect()) == normalise(same_devices.collect())
+
+
 def test_communities_partition_the_nodes(spark):
     from mobiflow.operators.graph import modularity_communities
     # Two dense groups joined by one weak edge.
