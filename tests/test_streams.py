@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from mobiflow.functions.bands import ENDPOINT_BANDS, FLOW_BANDS
-from mobiflow.plans import endpoint, flows
+from mobiflow.plans import endpoint, feed_jobs, flows
 from mobiflow.sources.pings import typed
 from mobiflow.streaming import jobs, live_moves
 from tests.compare import assert_same, normalise
@@ -54,6 +54,16 @@ def test_stream_endpoint_network_and_devices_equal_batch(spark, scratch):
     assert normalise(dev.collect()) == normalise(want_dev.collect())
 
 
+def test_stream_lateness_equals_sql_after_restart(spark, scratch):
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    _arrive(spark, source, DAYS[:2], "odd")
+    jobs.stream_arrival_lateness(spark, source, state)
+    _arrive(spark, source, DAYS[2:], "odd")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW pings AS SELECT * FROM '{data_dir('odd')}/pings.parquet' WHERE month = 2 AND day BETWEEN 3 AND 7")
+    assert_same(jobs.stream_arrival_lateness(spark, source, state), con, feed_jobs.ARRIVAL_LATENESS_SQL)
+
+
 def test_live_moves_are_announced_once_across_a_restart(spark, scratch):
     source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
     _arrive(spark, source, DAYS[:2], "odd")
