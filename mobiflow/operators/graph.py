@@ -3,7 +3,7 @@
 Nodes are municipalities, so the graphs are small, but each step is still a
 distributed join plus aggregate and nothing is gathered on the driver. Iterations are
 chained lazily in rounds of ``round_size`` steps; after each round the state is
-checkpointed to the session's checkpoint folder (cutting the lineage so a lost
+written under the session's checkpoint folder (cutting the lineage so a lost
 executor recomputes one round, not the whole history) and tested for convergence.
 """
 
@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobiflow.session import ensure_checkpoint_dir
-
-
-def _settle(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+from mobiflow.session import settle
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8,
@@ -33,21 +29,20 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
     d/(1 - d) times the last change; every entry of x is at least 1/N and their sum at
     least 1, so each normalised rank is within N * E relative of the exact one.)
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     w = edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
-    nodes = _settle(w.select(F.col("source").alias("zone")).union(w.select(F.col("target").alias("zone")))
-                    .distinct())
+    nodes = settle(w.select(F.col("source").alias("zone")).union(w.select(F.col("target").alias("zone")))
+                   .distinct())
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out_w = w.groupBy("source").agg(F.sum("weight").alias("__W"))
     # Every node also sends itself a zero-weight edge, so each step's aggregate covers
     # all nodes and a step is one broadcast join plus one aggregate.
-    probs = _settle(w.join(out_w, "source").where(F.col("__W") > 0)
-                    .select("source", "target", (F.col("weight") / F.col("__W")).alias("__p"))
-                    .unionByName(nodes.select(F.col("zone").alias("source"), F.col("zone").alias("target"),
-                                              F.lit(0.0).alias("__p"))))
-    x = _settle(nodes.withColumn("__x", F.lit(1.0 / n)))
+    probs = settle(w.join(out_w, "source").where(F.col("__W") > 0)
+                   .select("source", "target", (F.col("weight") / F.col("__W")).alias("__p"))
+                   .unionByName(nodes.select(F.col("zone").alias("source"), F.col("zone").alias("target"),
+                                             F.lit(0.0).alias("__p"))))
+    x = settle(nodes.withColumn("__x", F.lit(1.0 / n)))
     tol = rel_tol / n * (1 - damping) / damping
 
     def step(cur: DataFrame) -> DataFrame:
@@ -62,7 +57,7 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float =
         before = x
         for _ in range(round_size):
             x = step(x)
-        x = _settle(x)
+        x = settle(x)
         change = (x.join(before.withColumnRenamed("__x", "__prev"), "zone")
                   .agg(F.sum(F.abs(F.col("__x") - F.col("__prev")))).first()[0])
     total = x.agg(F.sum("__x")).first()[0]
@@ -78,13 +73,12 @@ def component_labels(edges: DataFrame) -> DataFrame:
     shrink geometrically, so a long chain needs few rounds, and the loop runs until the
     edges are stars around the smallest nodes. Neighbourhoods are only ever reduced to
     their minimum, never gathered, so a node with very many neighbours is safe. Each
-    round is checkpointed, which cuts the lineage.
+    round is written out, which cuts the lineage.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     u, v = F.col("u"), F.col("v")
     known = edges.select(F.col("source").alias("u"), F.col("target").alias("v")).where(u.isNotNull() & v.isNotNull())
     lone = known.where(u == v).select("u")
-    cur = _settle(known.where(u != v).select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct())
+    cur = settle(known.where(u != v).select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct())
 
     def mark(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count(F.lit(1)), F.sum(F.hash("u", "v").cast("long")),
@@ -102,7 +96,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     state, before = mark(cur), None
     while state != before:
-        cur = _settle(smaller(larger(cur)))
+        cur = settle(smaller(larger(cur)))
         before, state = state, mark(cur)
     roots = cur.select("v").union(lone).distinct().join(cur.select(u.alias("v")), "v", "left_anti")
     return (cur.select(u.alias("zone"), v.alias("component"))
@@ -126,11 +120,10 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     communities attract each other; each merge leaves one community fewer, so it always
     does. Directions are ignored, and a community is named by one of its nodes.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     weight = F.sum("weight").cast("double").alias("weight")
     pairs = edges.select("source", "target", "weight").where("source is not null and target is not null")
-    links = _settle(pairs.union(pairs.select("target", "source", "weight")).groupBy("source", "target").agg(weight))
-    labels = _settle(links.select(F.col("source").alias("zone")).distinct().withColumn("community", F.col("zone")))
+    links = settle(pairs.union(pairs.select("target", "source", "weight")).groupBy("source", "target").agg(weight))
+    labels = settle(links.select(F.col("source").alias("zone")).distinct().withColumn("community", F.col("zone")))
     total = links.agg(F.sum("weight")).first()[0]
     step = 0
     while True:
@@ -138,8 +131,8 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
         between = (links.where("source <> target").join(volumes, "source")
                    .join(volumes.toDF("target", "other_volume"), "target")
                    .withColumn("gain", F.col("weight") - F.col("volume") * F.col("other_volume") / F.lit(total)))
-        best = _settle(between.where("gain > 0").groupBy("source")
-                       .agg(F.min_by("target", F.struct(-F.col("gain"), "target")).alias("target")))
+        best = settle(between.where("gain > 0").groupBy("source")
+                      .agg(F.min_by("target", F.struct(-F.col("gain"), "target")).alias("target")))
         if best.isEmpty():
             break
         step += 1
@@ -150,11 +143,11 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
         joins = best.where(~stays("source") & stays("target")).toDF("old", "new")
         if joins.isEmpty():
             continue
-        labels = _settle(labels.join(joins, F.col("community") == F.col("old"), "left")
-                         .select("zone", F.coalesce("new", "community").alias("community")))
+        labels = settle(labels.join(joins, F.col("community") == F.col("old"), "left")
+                        .select("zone", F.coalesce("new", "community").alias("community")))
         for end in ("source", "target"):
             links = (links.join(joins, F.col(end) == F.col("old"), "left")
                      .withColumn(end, F.coalesce("new", end)).drop("old", "new"))
-        links = _settle(links.groupBy("source", "target").agg(weight))
+        links = settle(links.groupBy("source", "target").agg(weight))
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "community").select("zone", "community", "size")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobiflow.session import ensure_checkpoint_dir
+from mobiflow.session import settle
 
 #: A move is found by its day, by its hour within the day, and by its second within the hour.
 _UNITS = (86_400, 3_600, 1)
@@ -40,10 +40,9 @@ def earliest_arrivals(moves: DataFrame) -> DataFrame:
     Each arrival asks the timetable three times: for later seconds of its hour, later hours of
     its day, and later days.
     """
-    ensure_checkpoint_dir(moves.sparkSession)
-    timetable = _timetable(moves).checkpoint()
-    reached = (timetable.where("level = 0").groupBy(F.col("source").alias("origin"), F.col("target").alias("zone"))
-               .agg(F.min("arrived").alias("arrived")).where("origin <> zone").checkpoint())
+    timetable = settle(_timetable(moves))
+    reached = settle(timetable.where("level = 0").groupBy(F.col("source").alias("origin"), F.col("target").alias("zone"))
+                     .agg(F.min("arrived").alias("arrived")).where("origin <> zone"))
     fresh = reached
     day, hour, second = (F.floor(F.col("arrived") / unit).cast("long") for unit in _UNITS)
     asked = F.array(*[F.struct(F.lit(level).alias("level"), block.cast("long").alias("block"), least.alias("least"))
@@ -52,8 +51,8 @@ def earliest_arrivals(moves: DataFrame) -> DataFrame:
         asks = fresh.select("origin", F.col("zone").alias("source"), F.explode(asked).alias("ask")).select("origin", "source", "ask.*")
         further = (asks.join(timetable, ["source", "level", "block"]).where("after < least AND least <= unit AND origin <> target")
                    .groupBy("origin", F.col("target").alias("zone")).agg(F.min("arrived").alias("sooner")))
-        now = reached.join(further, ["origin", "zone"], "full").select(
+        now = settle(reached.join(further, ["origin", "zone"], "full").select(
             "origin", "zone", F.least("arrived", "sooner").alias("arrived"),
-            (F.col("arrived").isNull() | (F.col("sooner") < F.col("arrived"))).alias("improved")).checkpoint()
+            (F.col("arrived").isNull() | (F.col("sooner") < F.col("arrived"))).alias("improved")))
         reached, fresh = now.drop("improved"), now.where("improved").drop("improved")
     return reached

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -34,3 +34,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/mobiflow-runs/{name}-{uuid.uuid4().hex}"
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written under the checkpoint folder and read back, for use in loops.
+
+    Their size is then that of their files. A checkpoint would keep the planner's estimate, which every
+    join multiplies, so in a loop it becomes a number long enough to fill the driver's memory.
+    """
+    place = run_dir(df.sparkSession, "settled")
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)

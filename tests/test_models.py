@@ -133,6 +133,13 @@ def test_communities_partition_the_nodes(spark):
     assert got["a"][0] != got["x"][0] and got["a"][1] == 3
 
 
+def test_rounds_of_merging_do_not_multiply_the_estimated_size(spark):
+    from mobiflow.operators.graph import modularity_communities
+    ring = spark.range(40).selectExpr("cast(id as string) source", "cast((id + 1) % 40 as string) target", "1.0D weight")
+    plan = modularity_communities(ring)._jdf.queryExecution().optimizedPlan()
+    assert int(str(plan.stats().sizeInBytes())) < 10**12
+
+
 def test_communities_of_the_feed_hold_more_moves_than_chance(spark):
     from mobiflow.plans import network_jobs
     root = data_dir("sf0.01")
