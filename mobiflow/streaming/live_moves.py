@@ -9,6 +9,7 @@ that the daily jobs count.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,25 +26,40 @@ MOVES = "date date, source string, target string, departed bigint, arrived bigin
 #: A date's devices are forgotten once the feed is this far ahead; partition dates arrive in order.
 _KEPT = "2 days"
 _DAY_MS = 86_400_000
+#: Groups that the devices of a date are dealt into. Changing it needs a new checkpoint.
+_GROUPS = 64
 
 
-def latest_steps(pings: pd.DataFrame, latest: tuple[int, str | None] | None) -> pd.DataFrame:
-    """``(utc_timestamp, zone, received_at, departed, source)``: pings later than all before them, beside the last such ping.
+def latest_steps(pings: pd.DataFrame, latest: pd.DataFrame | tuple[int, str | None] | None = None) -> pd.DataFrame:
+    """``(caid, utc_timestamp, zone, received_at, departed, source)``: pings later than all before them, beside the last such ping.
 
-    Pings count in order of ``received_at``, then time and zone; of equal times, the greater zone is later,
-    and no zone is later than any. ``latest`` is the latest ping of earlier calls; without one, the first
-    row has nothing beside it.
+    Pings of a device count in order of ``received_at``, then time and zone; of equal times, the greater
+    zone is later, and no zone is later than any. ``latest`` holds the devices' latest pings of earlier
+    calls as ``(caid, utc_timestamp, zone)``, and these come first. A device's first row has no ``source``.
+    Without ``caid``, all pings are one device's, and its latest ping may be given as a tuple.
     """
-    if latest:
-        before = pings.received_at.min() - pd.Timedelta(1, "us")
-        pings = pd.concat([pd.DataFrame({"received_at": [before], "utc_timestamp": [latest[0]], "zone": [latest[1]]}), pings])
-    pings = pings.sort_values(["utc_timestamp", "zone"], na_position="last", kind="stable")
-    zone = pings.zone.fillna("")
-    pings["place"] = ((pings.utc_timestamp != pings.utc_timestamp.shift()) | (zone != zone.shift())).cumsum()
-    pings = pings.sort_values(["received_at", "place"], kind="stable")
-    reached = np.maximum.accumulate(pings.place.to_numpy())
-    steps = pings[np.append(True, reached[1:] > reached[:-1])].drop(columns="place")
-    return steps.assign(departed=steps.utc_timestamp.shift(), source=steps.zone.shift())
+    if isinstance(latest, tuple):
+        latest = pd.DataFrame([latest], columns=["utc_timestamp", "zone"])
+    rows = (pings if latest is None else pd.concat([latest, pings])).reset_index(drop=True)
+    if "caid" not in rows:
+        rows["caid"] = None
+    device, time = pd.factorize(rows.caid, use_na_sentinel=False)[0], rows.utc_timestamp.to_numpy("int64")
+    codes, zones = pd.factorize(rows.zone, sort=True)
+    zone = np.where(codes < 0, len(zones), codes)
+    received = rows.received_at.to_numpy("datetime64[us]").astype("int64")
+    received[:len(rows) - len(pings)] = np.iinfo("int64").min
+
+    order = np.lexsort((zone, time, device))
+    differs = np.any([np.diff(column[order]) != 0 for column in (device, time, zone)], axis=0)
+    place = np.empty(len(rows), "int64")
+    place[order] = np.append(0, np.cumsum(differs))
+    # Places rise from device to device, so one running maximum serves them all.
+    order = np.lexsort((place, received, device))
+    reached = np.maximum.accumulate(place[order])
+    order = order[np.append(True, reached[1:] > reached[:-1])]
+    before = np.append(order[:1], order[:-1])
+    follows = np.append(False, device[order[1:]] == device[order[:-1]])
+    return rows.iloc[order].assign(departed=time[before], source=np.where(follows, rows.zone.to_numpy(object)[before], None))
 
 
 def _announce(dwell: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
@@ -51,17 +67,18 @@ def _announce(dwell: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState
         if state.hasTimedOut:
             state.remove()
             return
-        pings = pd.concat([batch[["received_at", "utc_timestamp", "zone"]] for batch in batches])
-        steps = latest_steps(pings, state.get if state.exists else None)
-        last = steps.iloc[-1]
-        state.update((int(last.utc_timestamp), last.zone if isinstance(last.zone, str) else None))
+        pings = pd.concat([batch[["caid", "utc_timestamp", "zone", "received_at"]] for batch in batches])
+        known = pd.read_parquet(io.BytesIO(state.get[0])) if state.exists else None
+        steps = latest_steps(pings, known)
+        last = steps.drop_duplicates("caid", keep="last")
+        state.update((last[["caid", "utc_timestamp", "zone"]].to_parquet(index=False),))
         end = int(pd.Timestamp(key[0]).timestamp() * 1000) + _DAY_MS
         state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs() + 1))
         moves = steps[steps.source.notna() & steps.zone.notna() & (steps.source != steps.zone)
                       & (steps.utc_timestamp - steps.departed > dwell)]
         if len(moves):
-            yield pd.DataFrame({"date": key[0], "source": moves.source, "target": moves.zone, "noticed_at": moves.received_at,
-                                "departed": moves.departed.astype("int64"), "arrived": moves.utc_timestamp.astype("int64")})
+            yield pd.DataFrame({"date": key[0], "source": moves.source, "target": moves.zone, "departed": moves.departed,
+                                "arrived": moves.utc_timestamp, "noticed_at": moves.received_at})
 
     return run
 
@@ -69,14 +86,17 @@ def _announce(dwell: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState
 def announce_moves(feed: DataFrame, dwell: int = standard.DWELL) -> DataFrame:
     """The moves in a stream of feed files, one row each, as soon as they are complete.
 
-    All pings without a device id form one device, and pings without a time are passed over. A
-    trigger's pings of one device are put in order by one task, so its number of files bounds memory.
+    All pings without a device id form one device, and pings without a time are passed over. The
+    devices of a date are dealt into groups that keep their latest pings together, as a call and
+    a state entry for each device would cost far more than its few pings. A trigger's pings of one
+    group are put in order by one task, so its number of files bounds memory.
     """
+    group = F.pmod(F.xxhash64("caid"), F.lit(_GROUPS)).alias("device_group")
     pings = (with_municipality(feed.where("utc_timestamp IS NOT NULL"))
-             .select("date", "caid", "utc_timestamp", "zone", "received_at", F.to_timestamp("date").alias("day"))
+             .select("date", group, "caid", "utc_timestamp", "zone", "received_at", F.to_timestamp("date").alias("day"))
              .withWatermark("day", _KEPT))
-    return pings.groupBy("date", "caid").applyInPandasWithState(
-        _announce(dwell), MOVES, "utc_timestamp bigint, zone string", "append", GroupStateTimeout.EventTimeTimeout)
+    return pings.groupBy("date", "device_group").applyInPandasWithState(
+        _announce(dwell), MOVES, "latest binary", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def stream_live_moves(spark: SparkSession, source: str, state: str, dwell: int = standard.DWELL,

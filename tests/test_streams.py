@@ -94,3 +94,16 @@ def test_latest_steps_equal_a_walk_in_order_of_arrival():
                 last = (time, zone is None, zone or "")
                 want.append((time, zone))
         assert got == want
+
+
+def test_latest_steps_keep_devices_apart():
+    second = [dt.datetime(2025, 2, 3, 0, 0, k) for k in range(4)]
+    pings = pd.DataFrame([("b", 900, "x", second[0]), (None, 100, "x", second[1]), ("a", 500, "y", second[2]), (None, 800, "y", second[3]),
+                          ("b", 700, "y", second[3])], columns=["caid", "utc_timestamp", "zone", "received_at"])
+    known = pd.DataFrame([("a", 100, "x"), ("c", 100, "x")], columns=["caid", "utc_timestamp", "zone"])
+    steps = live_moves.latest_steps(pings, known)
+    moved = steps[steps.source.notna()]
+    assert {(c if isinstance(c, str) else None, s, z, int(d), int(t)) for c, s, z, d, t in
+            zip(moved.caid, moved.source, moved.zone, moved.departed, moved.utc_timestamp)} == {
+        ("a", "x", "y", 100, 500), (None, "x", "y", 100, 800)}
+    assert len(steps) == 6
