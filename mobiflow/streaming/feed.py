@@ -88,8 +88,11 @@ def start_replacing_sink(result: DataFrame, store: str, checkpoint: str,
     """Writes a complete-mode aggregate's every update over the dates it holds."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Kept, as each use of the batch would read the new files and update the state again.
+        batch = batch.persist()
         dates = [r["date"] for r in batch.select("date").distinct().collect()]
         slice_store.write_dates(batch, dates, store)
+        batch.unpersist()
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))
