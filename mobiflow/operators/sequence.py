@@ -70,7 +70,7 @@ def hot_groups(df: DataFrame, keys: Sequence[str], max_group_rows: int | DataFra
     return groups
 
 
-def _split(df: DataFrame, keys: Sequence[str], ts: str, zone: str, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_hot(df: DataFrame, keys: Sequence[str], ts: str, zone: str, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(ordinary, hot)`` rows ``(keys, ts, zone)``; hot ones are distinct, with ``__seg`` and their ``__copies``."""
     x = null_safe_join(df.select(*keys, ts, zone), groups, keys, "left")
     seg = (F.when(F.col(ts).isNull(), F.lit(_LAST_SEGMENT).cast("bigint"))
@@ -134,7 +134,7 @@ def attach_next(df: DataFrame, keys: Sequence[str] = ("date", "caid"), ts: str =
         if first_flag:
             out = out.withColumn(first_flag, F.row_number().over(w) == 1)
     else:
-        rest, hot = _split(df, keys, ts, zone, split)
+        rest, hot = split_hot(df, keys, ts, zone, split)
         rows = (rest.withColumns({"__seg": F.lit(0).cast("bigint"), "__copies": F.lit(1).cast("bigint")}).unionByName(hot)
                 .withColumn("__place", F.lit(1))
                 .unionByName(_segment_edges(hot, keys, ts, zone), allowMissingColumns=True))
@@ -159,7 +159,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], ts: str = "utc_timestamp", z
     """``(keys, ts, zone)`` rows with ``rn_asc`` and ``rn_desc``: each one's position from both ends of its group."""
     df = df.select(*keys, ts, zone)
     split = hot_groups(df, keys, max_group_rows)
-    rest, hot = (df, None) if split is None else _split(df, keys, ts, zone, split)
+    rest, hot = (df, None) if split is None else split_hot(df, keys, ts, zone, split)
     w = Window.partitionBy(*keys).orderBy(*_order(ts, zone))
     ranked = (rest.withColumn("rn_asc", F.row_number().over(w))
               .withColumn("rn_desc", (F.count(F.lit(1)).over(Window.partitionBy(*keys)) + 1 - F.col("rn_asc")).cast("int")))

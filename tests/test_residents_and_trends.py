@@ -36,6 +36,12 @@ def test_stays_of_busy_devices(spark, limit):
     assert len(got) == len(want) and {tuple(r)[1:] for r in got} == want
 
 
+def test_stays_sort_the_pings_once(spark):
+    """Every further sort in the same task would hold all its pings in memory again."""
+    pings = spark.createDataFrame([("a", 5, "00001")], "caid string, utc_timestamp bigint, zone string").selectExpr("date'2025-02-03' date", "*")
+    assert device_stays(pings, None)._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
 def test_weekly_ranges_match_brute_force(spark):
     root = data_dir("sf0.001")
     homes = dict(duck(root).sql(f"WITH {resident_jobs._HOMES} SELECT caid, home FROM home").fetchall())
