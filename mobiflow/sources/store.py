@@ -40,8 +40,11 @@ def _new_version(spark: SparkSession, store: str) -> str:
     return f"{max(numbers, default=0) + 1:015d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_dates(flows: DataFrame, dates: Sequence[dt.date], store: str) -> str | None:
-    """Records ``flows`` as the new content of ``dates`` in the store; returns the version."""
+def write_dates(flows: DataFrame, dates: Sequence[dt.date], store: str, tasks: int | None = None) -> str | None:
+    """Records ``flows`` as the new content of ``dates`` in the store; returns the version.
+
+    ``tasks`` is for few dates with many rows: so many tasks share the rows of every date.
+    """
     if not dates:
         return None
     spark = flows.sparkSession
@@ -53,7 +56,8 @@ def write_dates(flows: DataFrame, dates: Sequence[dt.date], store: str) -> str |
             .unionByName(markers.withColumn(MARKER, F.lit(True))))
     version = _new_version(spark, store)
     # Gathers the rows of a date in few files, yet splits a date that is too large for one task.
-    rows.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(
+    dealt = rows.repartition(tasks, *data_cols) if tasks else rows.hint("rebalance", "date")
+    dealt.write.mode("errorifexists").partitionBy("date").parquet(
         f"{store.rstrip('/')}/{VERSION}={version}")
     return version
 

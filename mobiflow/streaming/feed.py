@@ -21,6 +21,7 @@ Two kinds of stream jobs are provided:
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -46,37 +47,39 @@ def read_feed_stream(spark: SparkSession, source: str, files_per_trigger: int =
             .withColumn("date", partition_date()))
 
 
-def _publish_batch(batch: DataFrame, batch_id: int, raw: str) -> None:
-    """Appends a micro-batch to the raw table once: staged, then renamed into place."""
+def _publish_batch(batch: DataFrame, batch_id: int, raw: str) -> list[dt.date]:
+    """Appends a micro-batch to the raw table once: staged, then renamed into place. Returns its dates."""
     spark = batch.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     final = jvm.org.apache.hadoop.fs.Path(f"{raw}/batch_id={batch_id}")
     fs = final.getFileSystem(conf)
-    if fs.exists(final):
-        return
-    staging = f"{raw}/_staging-{batch_id}-{uuid.uuid4().hex}"
-    batch.write.partitionBy("date").parquet(staging)
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
-        raise OSError(f"micro-batch {batch_id} could not be moved to {final}")
+    if not fs.exists(final):
+        staging = f"{raw}/_staging-{batch_id}-{uuid.uuid4().hex}"
+        batch.write.partitionBy("date").parquet(staging)
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
+            raise OSError(f"micro-batch {batch_id} could not be moved to {final}")
+    names = [status.getPath().getName() for status in fs.listStatus(final)]
+    return [dt.date.fromisoformat(n.removeprefix("date=")) for n in names if n.startswith("date=") and "__HIVE" not in n]
 
 
 def start_date_recompute(stream: DataFrame, compute: Callable[[DataFrame], DataFrame], raw: str, store: str,
-                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                         checkpoint: str, available_now: bool = True, tasks: int | None = None) -> StreamingQuery:
     """Keeps ``compute(rows of a date)`` current in ``store`` for every date the stream touches.
 
     ``compute`` receives all rows received so far for the touched dates (with ``date``)
-    and returns a DataFrame with a ``date`` column.
+    and returns a DataFrame with a ``date`` column. Only the columns of ``stream`` are kept
+    in ``raw``, so it should have no others than ``compute`` needs. ``tasks`` share the
+    writing of a result with many rows a date.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = [r["date"] for r in batch.select("date").distinct().collect()]
+        dates = _publish_batch(batch, batch_id, raw)
         if not dates:
             return
-        _publish_batch(batch, batch_id, raw)
         spark = batch.sparkSession
         rows = spark.read.parquet(raw).where(F.col("date").isin(dates)).drop("batch_id")
-        slice_store.write_dates(compute(rows), dates, store)
+        slice_store.write_dates(compute(rows), dates, store, tasks)
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

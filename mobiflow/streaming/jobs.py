@@ -23,6 +23,12 @@ from mobiflow.streaming.feed import (
 )
 
 
+#: What the networks between municipalities need of a ping.
+_NETWORK_COLUMNS = ("caid", "utc_timestamp", "cve_ent", "cve_mun")
+#: Tasks that share the writing of dense matrices, which have many rows for each date.
+_MATRIX_TASKS = 16
+
+
 def stream_device_count_day(spark: SparkSession, source: str, state: str,
                             files_per_trigger: int = 1) -> DataFrame:
     """Exact distinct devices per partition date, whatever order the files arrive in."""
@@ -30,8 +36,8 @@ def stream_device_count_day(spark: SparkSession, source: str, state: str,
     def compute(rows: DataFrame) -> DataFrame:
         return rows.groupBy("date").agg(F.count_distinct("caid").alias("devices"))
 
-    q = start_date_recompute(read_feed_stream(spark, source, files_per_trigger), compute,
-                             f"{state}/raw", f"{state}/result", f"{state}/checkpoint")
+    feed = read_feed_stream(spark, source, files_per_trigger).select("caid", "date")
+    q = start_date_recompute(feed, compute, f"{state}/raw", f"{state}/result", f"{state}/checkpoint")
     q.awaitTermination()
     return slice_store.read_store(spark, f"{state}/result").select("date", "devices")
 
@@ -48,11 +54,11 @@ def stream_municipality_band_flows(spark: SparkSession, source: str, state: str,
                                    dwell: int = standard.DWELL, tz: str = standard.TZ,
                                    files_per_trigger: int = 1) -> DataFrame:
     def compute(rows: DataFrame) -> DataFrame:
-        pings = typed(rows)
+        pings = typed(rows, _NETWORK_COLUMNS)
         return flows.municipality_band_flows(pings, bands, dwell, tz)
 
-    q = start_date_recompute(read_feed_stream(spark, source, files_per_trigger), compute,
-                             f"{state}/raw", f"{state}/result", f"{state}/checkpoint")
+    feed = read_feed_stream(spark, source, files_per_trigger).select(*_NETWORK_COLUMNS, "date")
+    q = start_date_recompute(feed, compute, f"{state}/raw", f"{state}/result", f"{state}/checkpoint")
     q.awaitTermination()
     return slice_store.read_store(spark, f"{state}/result").select("date", "band", "source", "target", "w")
 
@@ -60,10 +66,10 @@ def stream_municipality_band_flows(spark: SparkSession, source: str, state: str,
 def stream_endpoint_network(spark: SparkSession, source: str, state: str, bands: tuple[Band, ...],
                             tz: str = standard.TZ, files_per_trigger: int = 1) -> DataFrame:
     def compute(rows: DataFrame) -> DataFrame:
-        return endpoint.endpoint_network(typed(rows), bands, tz)
+        return endpoint.endpoint_network(typed(rows, _NETWORK_COLUMNS), bands, tz)
 
-    q = start_date_recompute(read_feed_stream(spark, source, files_per_trigger), compute,
-                             f"{state}/raw", f"{state}/result", f"{state}/checkpoint")
+    feed = read_feed_stream(spark, source, files_per_trigger).select(*_NETWORK_COLUMNS, "date")
+    q = start_date_recompute(feed, compute, f"{state}/raw", f"{state}/result", f"{state}/checkpoint", tasks=_MATRIX_TASKS)
     q.awaitTermination()
     return slice_store.read_store(spark, f"{state}/result").select("date", "band", "source", "target", "peso")
 

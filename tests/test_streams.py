@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from mobiflow.functions.bands import ENDPOINT_BANDS, FLOW_BANDS
+from mobiflow.operators.endpoints import zone_pairs
 from mobiflow.plans import endpoint, feed_jobs, flows
 from mobiflow.sources.pings import typed
 from mobiflow.streaming import jobs, live_moves
@@ -54,6 +55,20 @@ def test_stream_endpoint_network_and_devices_equal_batch(spark, scratch):
     assert normalise(dev.collect()) == normalise(want_dev.collect())
 
 
+def test_pairs_of_few_zones_are_built_by_several_tasks(spark):
+    zones = spark.range(60).selectExpr("date'2025-02-03' date", "'x' band", "cast(id % 30 as string) zone").distinct()
+    pairs = zone_pairs(zones)
+    assert pairs.distinct().count() == pairs.count() == 900
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_streams_keep_only_what_their_networks_need(spark, scratch):
+    source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    _arrive(spark, source, DAYS[:1])
+    jobs.stream_municipality_band_flows(spark, source, state, FLOW_BANDS)
+    assert set(spark.read.parquet(f"{state}/raw").columns) == {"caid", "utc_timestamp", "cve_ent", "cve_mun", "date", "batch_id"}
+
+
 def test_stream_lateness_equals_sql_after_restart(spark, scratch):
     source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
     _arrive(spark, source, DAYS[:2], "odd")
