@@ -78,6 +78,9 @@ def start_date_recompute(stream: DataFrame, compute: Callable[[DataFrame], DataF
         if not dates:
             return
         spark = batch.sparkSession
+        # The dates are known. Pruning them by a join's other side would compute that side, and so the whole
+        # sequencing, once more. The session is the stream's own.
+        spark.conf.set("spark.sql.optimizer.dynamicPartitionPruning.enabled", "false")
         rows = spark.read.parquet(raw).where(F.col("date").isin(dates)).drop("batch_id")
         slice_store.write_dates(compute(rows), dates, store, tasks)
 

@@ -13,6 +13,7 @@ from mobiflow.operators.endpoints import zone_pairs
 from mobiflow.plans import endpoint, feed_jobs, flows
 from mobiflow.sources.pings import typed
 from mobiflow.streaming import jobs, live_moves
+from mobiflow.streaming.feed import read_feed_stream, start_date_recompute
 from tests.compare import assert_same, normalise
 from tests.conftest import data_dir
 
@@ -69,6 +70,23 @@ def test_streams_keep_only_what_their_networks_need(spark, scratch):
     assert set(spark.read.parquet(f"{state}/raw").columns) == {"caid", "utc_timestamp", "cve_ent", "cve_mun", "date", "batch_id"}
 
 
+def test_a_trigger_sequences_its_pings_once(spark, scratch):
+    source = os.path.join(scratch, "in")
+    _arrive(spark, source, DAYS[:2])
+    plans = []
+
+    def compute(rows):
+        found = flows.municipality_band_flows(typed(rows), FLOW_BANDS, 300)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        return found
+
+    pruning = spark.conf.get("spark.sql.optimizer.dynamicPartitionPruning.enabled")
+    start_date_recompute(read_feed_stream(spark, source, 2), compute, f"{scratch}/raw", f"{scratch}/result",
+                         f"{scratch}/checkpoint").awaitTermination()
+    assert plans and not any("dynamicpruning" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.optimizer.dynamicPartitionPruning.enabled") == pruning
+
+
 def test_stream_lateness_equals_sql_after_restart(spark, scratch):
     source, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
     _arrive(spark, source, DAYS[:2], "odd")
